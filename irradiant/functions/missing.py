@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NULL_DOUBLE = F.lit(None).cast("double")
 
 
 def double_columns(df: DataFrame) -> list[str]:
@@ -20,7 +19,7 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
     cols = list(columns) if columns is not None else double_columns(df)
     if not cols:
         return df
-    return df.withColumns({c: F.nanvl(F.col(c), NULL_DOUBLE) for c in cols})
+    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols})
 
 
 def present(c: str | Column) -> Column:

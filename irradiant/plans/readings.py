@@ -167,3 +167,36 @@ def weather_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived weather features of each training reading."""
     readings = tables.readings(spark, tables_dir).select(ROW_ID, *WEATHER_COLUMNS)
     return weather.weather_features(readings).select(ROW_ID, *weather.WEATHER_FEATURES)
+
+
+# ---- reference SQL (DuckDB) over the raw tables, used by the tests --------------------------
+
+TRAINING_LABELS_SQL = """
+SELECT row_id, pv_id, nins AS nins_raw, CASE WHEN nins > 0 THEN nins ELSE 0.0 END AS label
+FROM pv_readings WHERE nins IS NOT NULL AND NOT isnan(nins)
+"""
+
+SITE_COVERAGE_SQL = """
+SELECT pv_id, count(*) AS n_rows, count(DISTINCT time) AS n_times, min(time) AS first_time,
+       max(time) AS last_time,
+       count(CASE WHEN nins IS NOT NULL AND NOT isnan(nins) THEN 1 END) AS n_labelled,
+       count(CASE WHEN coord1 IS NOT NULL AND NOT isnan(coord1) AND coord2 IS NOT NULL
+                       AND NOT isnan(coord2) THEN 1 END) AS n_located
+FROM pv_readings GROUP BY pv_id
+"""
+
+SUBSET_ROWS_SQL = "SELECT * FROM pv_readings ORDER BY row_id LIMIT 100"
+
+LOCALIZE_TIME_SQL = """
+SELECT row_id, time, time - INTERVAL 9 HOUR AS time_utc, date_trunc('hour', time) AS hour,
+       date_trunc('hour', time - INTERVAL 9 HOUR) AS hour_utc
+FROM pv_readings
+"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT min(row_id) AS first_row_id, pv_id, time, count(*) AS n_copies
+FROM pv_readings
+GROUP BY time, pv_id, type, energy, nins, coord1, coord2, uv_idx, humidity, temp_max, temp_min, temp_a, temp_b, pressure, ground_press, real_feel_temp, real_feel_temp_shade,
+         wind_spd_a, wind_spd_b, wind_gust_spd, cloud_a, cloud_b, dew_point, rel_hum, precip_1h
+HAVING count(*) >= 2
+"""

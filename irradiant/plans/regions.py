@@ -86,3 +86,56 @@ def regional_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(ROW_ID, SITE, HOUR, CLUSTER, *regional.wide_columns(ids), *ratio_columns(cents))
 
 
+
+
+# ---- reference SQL (DuckDB) over the raw tables, used by the tests --------------------------
+
+SITE_CLUSTERS_CTE = """
+loc AS (
+  SELECT pv_id, row_id, coord1, coord2 FROM (
+    SELECT pv_id, row_id, coord1, coord2, row_number() OVER (PARTITION BY pv_id ORDER BY row_id) AS rn
+    FROM pv_readings
+    WHERE coord1 IS NOT NULL AND NOT isnan(coord1) AND coord2 IS NOT NULL AND NOT isnan(coord2))
+  WHERE rn = 1),
+sc AS (
+  SELECT pv_id, cluster FROM (
+    SELECT l.pv_id, c.cluster_id AS cluster,
+           row_number() OVER (PARTITION BY l.pv_id ORDER BY
+             sqrt((l.coord1 - c.coord1) * (l.coord1 - c.coord1) + (l.coord2 - c.coord2) * (l.coord2 - c.coord2)),
+             c.cluster_id) AS rn
+    FROM loc l CROSS JOIN pv_centroids c)
+  WHERE rn = 1)
+"""
+
+SITE_LOCATIONS_SQL = f"WITH {SITE_CLUSTERS_CTE} SELECT pv_id, row_id, coord1, coord2 FROM loc"
+
+CLUSTER_HOURLY_MEANS_SQL = f"""
+WITH {SITE_CLUSTERS_CTE}
+SELECT date_trunc('hour', r.time) AS hour, sc.cluster,
+       avg(CASE WHEN isnan(uv_idx) THEN NULL ELSE uv_idx END) AS uv_idx,
+       avg(CASE WHEN isnan(nins) THEN NULL ELSE nins END) AS nins,
+       avg(CASE WHEN isnan(humidity) THEN NULL ELSE humidity END) AS humidity
+FROM pv_readings r JOIN sc USING (pv_id) GROUP BY 1, 2
+"""
+
+CLUSTER_MEMBERSHIP_SQL = f"""
+WITH {SITE_CLUSTERS_CTE},
+ids AS (SELECT cluster_id AS cluster FROM pv_centroids UNION ALL SELECT NULL),
+per AS (SELECT sc.cluster, count(DISTINCT r.pv_id) AS n_sites, count(*) AS n_rows,
+               count(CASE WHEN r.nins IS NOT NULL AND NOT isnan(r.nins) THEN 1 END) AS n_labelled
+        FROM pv_readings r LEFT JOIN sc USING (pv_id) GROUP BY sc.cluster)
+SELECT ids.cluster, coalesce(n_sites, 0) AS n_sites, coalesce(n_rows, 0) AS n_rows,
+       coalesce(n_labelled, 0) AS n_labelled
+FROM ids LEFT JOIN per ON ids.cluster IS NOT DISTINCT FROM per.cluster
+"""
+
+READING_CLUSTERS_SQL = f"""
+WITH {SITE_CLUSTERS_CTE}
+SELECT r.row_id, r.pv_id, date_trunc('hour', r.time) AS hour, sc.cluster
+FROM pv_readings r LEFT JOIN sc USING (pv_id)
+"""
+
+UNCLUSTERED_ROWS_SQL = f"""
+WITH {SITE_CLUSTERS_CTE}
+SELECT row_id, pv_id, time FROM pv_readings WHERE pv_id NOT IN (SELECT pv_id FROM loc)
+"""
