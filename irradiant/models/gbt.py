@@ -1,0 +1,172 @@
+"""Boosted-tree regressors (MLlib ``GBTRegressor``) with presets for three model families.
+
+The presets carry the settings of three single-machine boosting libraries
+(squared loss with deep trees, squared loss with leaf-limited trees, absolute
+loss).  MLlib grows depth-limited trees, so a leaf limit becomes the depth
+that holds that many leaves, and it has no L2 leaf penalty.  MLlib's squared
+loss steps along twice the residual, so its rate is halved; its absolute loss
+steps by the sign of the error, so the label is divided by a training scale
+(the mean absolute deviation from the median) and predictions multiplied back.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from irradiant.functions.missing import floor_at_zero
+
+
+@dataclass(frozen=True)
+class Preset:
+    name: str
+    loss: str  # "squared" or "absolute"
+    rounds: int
+    rate: float
+    depth: int
+    row_sampling: float = 1.0
+    column_sampling: float = 1.0
+    seed: int = 42
+    categorical: bool = True
+
+
+# Settings of the three model families when trained alone ...
+SQUARED = Preset("gbt_squared", "squared", 6000, 0.035, 11, 0.856, 0.835, categorical=False)
+COMPACT = Preset("gbt_compact", "squared", 4000, 0.046349, 7, 0.9, 0.8)  # 110 leaves
+ABSOLUTE = Preset("gbt_absolute", "absolute", 2000, 0.5, 11)
+# ... and inside the three-model ensemble.
+ENSEMBLE = (
+    Preset("gbt_squared", "squared", 3000, 0.05, 9, 0.856, 0.835, categorical=False),
+    Preset("gbt_compact", "squared", 3000, 0.046349, 7, 0.9, 0.8),  # 110 leaves
+    Preset("gbt_absolute", "absolute", 3000, 0.05, 8),
+)
+PRESETS = {p.name: p for p in (SQUARED, COMPACT, ABSOLUTE)}
+
+
+def with_rounds(preset: Preset, rounds: int | None) -> Preset:
+    """The preset with at most ``rounds`` boosting rounds (unchanged when ``rounds`` is None)."""
+    return preset if rounds is None else replace(preset, rounds=min(preset.rounds, rounds))
+
+
+def label_scale(train: DataFrame, label: str = "label") -> float:
+    """Mean absolute deviation of the label from its median, 1 when degenerate."""
+    med = train.agg(F.percentile_approx(label, 0.5, 10_000)).first()[0]
+    if med is None:
+        return 1.0
+    mad = train.agg(F.avg(F.abs(F.col(label) - F.lit(med)))).first()[0]
+    return float(mad) if mad and mad > 0 and math.isfinite(mad) else 1.0
+
+
+@dataclass
+class TrainedModel:
+    """A fitted pipeline with its preset, feature list and label scale."""
+
+    preset: Preset
+    pipeline: PipelineModel
+    features: list[str]
+    categorical: list[str]
+    scale: float = 1.0
+    log_target: bool = False
+
+    @property
+    def gbt(self):
+        return self.pipeline.stages[-1]
+
+    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the floored prediction (on the original label scale) as ``name``."""
+        raw = F.col("_raw") * F.lit(self.scale)
+        value = F.expm1(raw) if self.log_target else raw
+        out = self.pipeline.transform(df).withColumn(name, floor_at_zero(value))
+        return out.drop("_raw", "_features", *[f"_idx_{c}" for c in self.categorical])
+
+    def save(self, path: str) -> None:
+        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        meta = {
+            "preset": asdict(self.preset), "features": self.features, "categorical": self.categorical,
+            "scale": self.scale, "log_target": self.log_target,
+        }
+        from pyspark.sql import SparkSession
+
+        session = SparkSession.getActiveSession()
+        session.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+
+    @classmethod
+    def load(cls, path: str) -> "TrainedModel":
+        from pyspark.sql import SparkSession
+
+        session = SparkSession.getActiveSession()
+        meta = json.loads(session.read.text(f"{path}/meta").first()[0])
+        return cls(
+            preset=Preset(**meta["preset"]), pipeline=PipelineModel.load(f"{path}/pipeline"),
+            features=meta["features"], categorical=meta["categorical"], scale=meta["scale"],
+            log_target=meta["log_target"],
+        )
+
+
+def train_gbt(
+    train: DataFrame,
+    features: list[str],
+    categorical: list[str],
+    preset: Preset,
+    label: str = "label",
+    log_target: bool = False,
+) -> TrainedModel:
+    """Fit ``preset`` on ``train`` (rows with a non-NULL ``label``, already floored)."""
+    cats = [c for c in categorical if preset.categorical and c in features]
+    stages = [
+        StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
+        for c in cats
+    ]
+    inputs = [f"_idx_{c}" if c in cats else c for c in features]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep"))
+    target = F.col(label)
+    if log_target:
+        target = F.log1p(target)
+    scale = 1.0
+    data = train.where(F.col(label).isNotNull()).withColumn("_target", target)
+    if preset.loss == "absolute":
+        scale = label_scale(data, "_target")
+        data = data.withColumn("_target", F.col("_target") / F.lit(scale))
+    rate = preset.rate / 2 if preset.loss == "squared" else preset.rate
+    gbt = GBTRegressor(
+        featuresCol="_features", labelCol="_target", predictionCol="_raw",
+        lossType=preset.loss, maxIter=preset.rounds, stepSize=min(rate, 1.0), maxDepth=preset.depth,
+        subsamplingRate=preset.row_sampling,
+        featureSubsetStrategy="all" if preset.column_sampling >= 1 else str(preset.column_sampling),
+        seed=preset.seed, maxBins=32, cacheNodeIds=True, checkpointInterval=10,
+    )
+    stages.append(gbt)
+    pipeline = Pipeline(stages=stages).fit(data)
+    return TrainedModel(preset, pipeline, list(features), cats, scale, log_target)
+
+
+def feature_importance(model: TrainedModel) -> list[tuple[str, float]]:
+    """``(feature, importance)`` from the model's split gains, summing to 1."""
+    imp = model.gbt.featureImportances.toArray()
+    total = float(imp.sum()) or 1.0
+    return [(f, float(v) / total) for f, v in zip(model.features, imp)]
+
+
+def per_round_predictions(model: TrainedModel, df: DataFrame, rounds: int) -> DataFrame:
+    """Add ``_cum_{r}``: the model output after ``r`` trees on the label scale, r = 1..rounds, unfloored."""
+    gbt = model.gbt
+    trees = gbt.trees[:rounds]
+    weights = gbt.treeWeights[:rounds]
+    data = model.pipeline.transform(df).drop("_raw")
+    for i, (tree, w) in enumerate(zip(trees, weights), start=1):
+        tree.setFeaturesCol("_features").setPredictionCol(f"_t{i}")
+        data = tree.transform(data)
+        term = F.col(f"_t{i}") * F.lit(float(w))
+        data = data.withColumn(f"_raw_{i}", term if i == 1 else F.col(f"_raw_{i - 1}") + term).drop(f"_t{i}")
+    scaled = {}
+    for i in range(1, len(trees) + 1):
+        value = F.col(f"_raw_{i}") * F.lit(model.scale)
+        scaled[f"_cum_{i}"] = F.expm1(value) if model.log_target else value
+    return data.withColumns(scaled).drop(*[f"_raw_{i}" for i in range(1, len(trees) + 1)])

@@ -30,10 +30,6 @@ FORWARD = "forward_then_backward"
 BACKWARD = "backward_then_forward"
 
 
-def _keyed(values: Sequence[str], prefix: str) -> dict[str, str]:
-    return {c: f"{prefix}{i}" for i, c in enumerate(values)}
-
-
 def segmented_fill(
     df: DataFrame,
     columns: Sequence[str],
@@ -49,6 +45,10 @@ def segmented_fill(
     unique id).  ``fallback`` enables the second direction.  Non-NULL values
     never change.  Rows whose group key is NULL form their own group; mask them
     afterwards if they must stay unfilled.
+
+    Every step is a window or a hash aggregation: a block's head and tail
+    (its first and last known value in the fill direction) come from
+    whole-block window frames, so rows are sorted once.
     """
     if direction not in (FORWARD, BACKWARD):
         raise ValueError(direction)
@@ -57,74 +57,64 @@ def segmented_fill(
     nested = [list(lv) for lv in levels[1:]]
     if not nested:
         raise ValueError("give at least one block level below the group")
-    block_keys = group + [k for lv in nested for k in lv]
-    sort_keys = [k for lv in nested for k in lv] + list(order)
-    tag = _keyed(columns, "_v")
 
-    # 1. fill inside the finest block
-    in_block = Window.partitionBy(*block_keys).orderBy(
-        *[F.col(k).asc() if forward else F.col(k).desc() for k in order]
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.withColumns({tag[c]: F.last(c, ignorenulls=True).over(in_block) for c in columns})
+    def ordered(cols):
+        return [F.col(k).asc() if forward else F.col(k).desc() for k in cols]
 
-    # 2. first and last known value of each finest block, as (sort keys..., value) structs
-    def edge(c: str) -> Column:
-        return F.when(F.col(c).isNotNull(), F.struct(*[F.col(k) for k in sort_keys], F.col(c).alias("v")))
+    tag = {c: f"_v{i}" for i, c in enumerate(columns)}
+    keys_at = [group + [k for lv in nested[: i + 1] for k in lv] for i in range(len(nested))]
+    block_keys = keys_at[-1]
 
-    aggs = []
+    # 1. inside each finest block: running fill, and the block's head and tail
+    spec = Window.partitionBy(*block_keys).orderBy(*ordered(order))
+    running = spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    exprs = {}
     for c in columns:
-        aggs.append(F.min(edge(c)).alias(f"{tag[c]}_first"))
-        aggs.append(F.max(edge(c)).alias(f"{tag[c]}_last"))
-    summaries = [df.groupBy(*block_keys).agg(*aggs)]
-    keys_at = [group + [k for lv in nested[: i + 1] for k in lv] for i in range(len(nested))]
-    for depth in range(len(nested) - 1, 0, -1):
-        parent = keys_at[depth - 1]
-        coarse = summaries[0].groupBy(*parent).agg(
-            *[F.min(f"{tag[c]}_first").alias(f"{tag[c]}_first") for c in columns],
-            *[F.max(f"{tag[c]}_last").alias(f"{tag[c]}_last") for c in columns],
-        )
-        summaries.insert(0, coarse)
+        exprs[f"{tag[c]}_run"] = F.last(c, ignorenulls=True).over(running)
+        exprs[f"{tag[c]}_head"] = F.first(c, ignorenulls=True).over(whole)
+        exprs[f"{tag[c]}_tail"] = F.last(c, ignorenulls=True).over(whole)
+    rows = df.withColumns(exprs)
+    summary = rows.groupBy(*block_keys).agg(
+        *[F.first(f"{tag[c]}_{part}").alias(f"{tag[c]}_{part}") for c in columns for part in ("head", "tail")]
+    )
 
-    # 3. carry across blocks at every level, nearest level first
+    # 2. from the finest level up: carry the tail of earlier blocks, and summarise each parent
     carried = None
     for depth in range(len(nested) - 1, -1, -1):
         keys = keys_at[depth]
         parent = keys_at[depth - 1] if depth else group
-        level = nested[depth]
-        w = Window.partitionBy(*parent).orderBy(
-            *[F.col(k).asc() if forward else F.col(k).desc() for k in level]
-        ).rowsBetween(Window.unboundedPreceding, -1)
-        side = "_last" if forward else "_first"
-        carry = summaries[depth].select(
+        w = Window.partitionBy(*parent).orderBy(*ordered(nested[depth]))
+        before = w.rowsBetween(Window.unboundedPreceding, -1)
+        all_of_parent = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        level = summary.select(
             *keys,
-            *[F.last(F.col(f"{tag[c]}{side}.v"), ignorenulls=True).over(w).alias(f"{tag[c]}_c{depth}") for c in columns],
+            *[F.last(f"{tag[c]}_tail", ignorenulls=True).over(before).alias(f"{tag[c]}_c{depth}") for c in columns],
+            *[F.first(f"{tag[c]}_head", ignorenulls=True).over(all_of_parent).alias(f"{tag[c]}_phead") for c in columns],
+            *[F.last(f"{tag[c]}_tail", ignorenulls=True).over(all_of_parent).alias(f"{tag[c]}_ptail") for c in columns],
         )
+        carry = level.select(*keys, *[f"{tag[c]}_c{depth}" for c in columns])
         carried = carry if carried is None else carried.join(carry, keys, "left")
-    # fallback for the other direction: the group's first (or last) known value
-    if fallback:
-        group_edge = (
-            summaries[0]
-            .groupBy(*group)
-            .agg(
-                *[
-                    (F.min(f"{tag[c]}_first") if forward else F.max(f"{tag[c]}_last"))["v"].alias(f"{tag[c]}_g")
-                    for c in columns
-                ]
-            )
+        summary = level.groupBy(*parent).agg(
+            *[F.first(f"{tag[c]}_phead").alias(f"{tag[c]}_head") for c in columns],
+            *[F.first(f"{tag[c]}_ptail").alias(f"{tag[c]}_tail") for c in columns],
         )
-        carried = carried.join(group_edge, group, "left")
+    # summary now has one row per group: its head is the fallback for the other direction
+    if fallback:
+        carried = carried.join(summary.select(*group, *[f"{tag[c]}_head" for c in columns]), group, "left")
     fills = {}
     for c in columns:
         parts = [F.col(f"{tag[c]}_c{d}") for d in range(len(nested) - 1, -1, -1)]
         if fallback:
-            parts.append(F.col(f"{tag[c]}_g"))
+            parts.append(F.col(f"{tag[c]}_head"))
         fills[f"{tag[c]}_carry"] = F.coalesce(*parts)
     carried = carried.select(*block_keys, *[v.alias(k) for k, v in fills.items()])
 
-    # 4. one join back on the finest block key
+    # 3. one join back on the finest block key, which the rows are already partitioned by
     out = rows.join(carried, block_keys, "left")
-    out = out.withColumns({c: F.coalesce(F.col(c), F.col(tag[c]), F.col(f"{tag[c]}_carry")) for c in columns})
-    return out.drop(*tag.values(), *[f"{tag[c]}_carry" for c in columns])
+    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"{tag[c]}_run"), F.col(f"{tag[c]}_carry")) for c in columns})
+    helpers = [f"{tag[c]}_{p}" for c in columns for p in ("run", "head", "tail", "carry")]
+    return out.drop(*helpers)
 
 
 # Rows per finest block above which a site's blocks are cut by the hour

@@ -139,3 +139,18 @@ UNCLUSTERED_ROWS_SQL = f"""
 WITH {SITE_CLUSTERS_CTE}
 SELECT row_id, pv_id, time FROM pv_readings WHERE pv_id NOT IN (SELECT pv_id FROM loc)
 """
+
+
+def site_kmeans(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """K-means regions of the training site locations, with centroids and model stored."""
+    from irradiant.models.kmeans import assign_and_refit, centroid_table, fit_site_kmeans
+    from irradiant.session import run_folder
+    from irradiant.sources.sinks import write_table
+
+    locations = sites.site_locations(tables.readings(spark, tables_dir)).select(SITE, *COORDS)
+    cents = fit_site_kmeans(locations, k, seed)
+    folder = run_folder(spark, "site_kmeans")
+    write_table(centroid_table(spark, cents), f"{folder}/centroids")
+    out = assign_and_refit(locations, cents)
+    write_table(out, f"{folder}/sites")
+    return spark.read.parquet(f"{folder}/sites")
