@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from irradiant.columns import CLUSTER, COORDS, ROW_ID, SITE
+from irradiant.columns import CLUSTER, COORDS, ROW_ID, SITE, TIME
 from irradiant.functions.spatial import Centroid, nearest_centroid
 from irradiant.functions.time import hour_bucket
 from irradiant.operators.joins import attach
 
+# Rows per site-day above which a site counts as hot for gap fills.
+HOT_BLOCK_ROWS = 1_000_000
+
 
 def require_coordinates(df: DataFrame) -> None:
     missing = [c for c in COORDS if c not in df.columns]
@@ -51,14 +54,35 @@ def site_clusters(readings: DataFrame, cents: Sequence[Centroid]) -> DataFrame:
     return assign_clusters(site_locations(readings), cents).select(SITE, CLUSTER)
 
 
+def site_table(readings: DataFrame, cents: Sequence[Centroid], hot_block_rows: int = HOT_BLOCK_ROWS) -> DataFrame:
+    """``(pv_id, cluster, _hot)`` for every site, from one partial aggregation over ``readings``.
+
+    ``cluster`` is the nearest centroid of the site's earliest located reading
+    (NULL for unlocated sites).  ``_hot`` flags sites whose average day holds
+    more than ``hot_block_rows`` rows; their gap fills are cut by the hour.
+    """
+    require_coordinates(readings)
+    x, y = COORDS
+    located = F.col(x).isNotNull() & F.col(y).isNotNull()
+    stats = readings.groupBy(SITE).agg(
+        F.min(F.when(located, F.struct(ROW_ID, x, y))).alias("_loc"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min(TIME).alias("_t0"),
+        F.max(TIME).alias("_t1"),
+    )
+    best = nearest_centroid(F.col("_loc")[x], F.col("_loc")[y], cents)
+    days = F.datediff(F.to_date("_t1"), F.to_date("_t0")) + 1
+    return stats.select(SITE, best["cluster"].alias(CLUSTER), (F.col("_n") > days * hot_block_rows).alias("_hot"))
+
+
 def with_site_cluster(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Give every reading its site's cluster; readings of unlocated sites get NULL."""
     return attach(readings, sites.select(SITE, CLUSTER), SITE, "left")
 
 
 def reading_clusters(readings: DataFrame, cents: Sequence[Centroid]) -> DataFrame:
-    """Readings with their site's cluster and hour bucket."""
-    return with_site_cluster(readings, site_clusters(readings, cents)).withColumn("hour", hour_bucket())
+    """Readings with their site's cluster, hot-site flag ``_hot`` and hour bucket."""
+    return attach(readings, site_table(readings, cents), SITE, "left").withColumn("hour", hour_bucket())
 
 
 def unclustered_rows(readings: DataFrame) -> DataFrame:
