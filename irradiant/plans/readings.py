@@ -200,3 +200,85 @@ GROUP BY time, pv_id, type, energy, nins, coord1, coord2, uv_idx, humidity, temp
          wind_spd_a, wind_spd_b, wind_gust_spd, cloud_a, cloud_b, dew_point, rel_hum, precip_1h
 HAVING count(*) >= 2
 """
+
+_WEATHER = (
+    "uv_idx", "humidity", "temp_max", "temp_min", "temp_a", "temp_b", "pressure", "ground_press",
+    "real_feel_temp", "real_feel_temp_shade", "wind_spd_a", "wind_spd_b", "wind_gust_spd", "cloud_a",
+    "cloud_b", "dew_point", "rel_hum", "precip_1h",
+)
+_SHARED_NUMERIC = ("coord1", "coord2") + _WEATHER
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+TIME_FEATURES_SQL = """
+SELECT row_id,
+       CAST(hour(time) * 60 + minute(time) AS SMALLINT) AS minute_of_day,
+       sin(2 * pi() * (hour(time) * 60 + minute(time)) / 1440) AS hour_sin,
+       cos(2 * pi() * (hour(time) * 60 + minute(time)) / 1440) AS hour_cos,
+       CAST(dayofyear(time) AS INTEGER) AS day_of_year,
+       sin(2 * pi() * dayofyear(time) / 365.25) AS day_sin,
+       cos(2 * pi() * dayofyear(time) / 365.25) AS day_cos,
+       CAST(weekofyear(time) AS INTEGER) AS week_of_year,
+       CAST(CASE WHEN isodow(time) >= 6 THEN 1 ELSE 0 END AS TINYINT) AS is_weekend,
+       CAST(month(time) AS TINYINT) AS month,
+       CAST((month(time) % 12 + 3) // 3 AS TINYINT) AS season
+FROM pv_readings
+"""
+
+WEATHER_INTERACTIONS_SQL = f"""
+WITH r AS (SELECT row_id, {", ".join(f"{_clean(c)} AS {c}" for c in _WEATHER)} FROM pv_readings)
+SELECT row_id,
+       temp_max - temp_min AS temp_range,
+       temp_a - temp_b AS temp_diff_surface,
+       pressure - ground_press AS pressure_gap,
+       real_feel_temp - real_feel_temp_shade AS feels_gap,
+       temp_a - dew_point AS dewpoint_spread,
+       sqrt(coalesce(wind_spd_a, 0) * coalesce(wind_spd_a, 0) + coalesce(wind_spd_b, 0) * coalesce(wind_spd_b, 0))
+         AS wind_resultant,
+       wind_gust_spd / (sqrt(coalesce(wind_spd_a, 0) * coalesce(wind_spd_a, 0)
+         + coalesce(wind_spd_b, 0) * coalesce(wind_spd_b, 0)) + 0.001) AS gust_ratio,
+       coalesce((cloud_a + cloud_b) / 2, cloud_a, cloud_b) AS cloud_cover_mean,
+       CASE WHEN rel_hum = 0 THEN NULL ELSE humidity / rel_hum END AS humidity_ratio,
+       CAST(CASE WHEN coalesce(precip_1h, 0) > 0 THEN 1 ELSE 0 END AS TINYINT) AS is_rainy
+FROM r
+"""
+
+IMPUTE_MEDIANS_SQL = f"""
+WITH names AS (SELECT unnest([{", ".join(repr(c) for c in _SHARED_NUMERIC)}]) AS column_name),
+v AS (UNPIVOT (SELECT {", ".join(_SHARED_NUMERIC)} FROM pv_readings)
+      ON {", ".join(_SHARED_NUMERIC)} INTO NAME column_name VALUE value),
+m AS (SELECT column_name, median(value) AS median, count(*) AS n_values FROM v
+      WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY column_name)
+SELECT names.column_name, coalesce(m.median, 0.0) AS median, coalesce(m.n_values, 0) AS n_values
+FROM names LEFT JOIN m USING (column_name)
+"""
+
+ENCODE_CATEGORIES_SQL = """
+WITH d AS (SELECT pv_id, CAST(row_number() OVER (ORDER BY pv_id) - 1 AS INTEGER) AS code
+           FROM (SELECT DISTINCT pv_id FROM pv_readings))
+SELECT t.row_id, t.pv_id, coalesce(d.code, -1) AS pv_code FROM pv_test_readings t LEFT JOIN d USING (pv_id)
+"""
+
+IMPUTE_MODES_SQL = """
+WITH loc AS (
+  SELECT pv_id, coord1, coord2 FROM (
+    SELECT pv_id, coord1, coord2, row_number() OVER (PARTITION BY pv_id ORDER BY row_id) AS rn FROM pv_readings
+    WHERE coord1 IS NOT NULL AND NOT isnan(coord1) AND coord2 IS NOT NULL AND NOT isnan(coord2))
+  WHERE rn = 1),
+sc AS (
+  SELECT pv_id, cluster FROM (
+    SELECT l.pv_id, c.cluster_id AS cluster, row_number() OVER (PARTITION BY l.pv_id ORDER BY
+      sqrt((l.coord1 - c.coord1) * (l.coord1 - c.coord1) + (l.coord2 - c.coord2) * (l.coord2 - c.coord2)),
+      c.cluster_id) AS rn
+    FROM loc l CROSS JOIN pv_centroids c)
+  WHERE rn = 1),
+r AS (SELECT r.pv_id, sc.cluster FROM pv_readings r LEFT JOIN sc USING (pv_id)),
+site AS (SELECT 'pv_id' AS column_name, pv_id AS mode, count(*) AS n_rows FROM r GROUP BY pv_id
+         ORDER BY n_rows DESC, pv_id LIMIT 1),
+reg AS (SELECT 'cluster' AS column_name, CAST(cluster AS VARCHAR) AS mode, count(*) AS n_rows FROM r
+        WHERE cluster IS NOT NULL GROUP BY cluster ORDER BY n_rows DESC, cluster LIMIT 1)
+SELECT * FROM site UNION ALL SELECT * FROM reg
+"""

@@ -154,3 +154,48 @@ def site_kmeans(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 4
     out = assign_and_refit(locations, cents)
     write_table(out, f"{folder}/sites")
     return spark.read.parquet(f"{folder}/sites")
+
+_MEAN_MEASURES = ("uv_idx", "nins", "humidity")
+_CLUSTER_IDS = range(10)
+
+CLUSTER_MEANS_WIDE_SQL = f"""
+WITH {SITE_CLUSTERS_CTE},
+m AS ({CLUSTER_HOURLY_MEANS_SQL.split(SITE_CLUSTERS_CTE, 1)[1]})
+SELECT hour,
+       {", ".join(f"max(CASE WHEN cluster = {c} THEN {m} END) AS cluster_{c}_{m}" for c in _CLUSTER_IDS for m in _MEAN_MEASURES)}
+FROM m GROUP BY hour
+"""
+
+ATTACH_CLUSTER_MEANS_SQL = f"""
+WITH w AS ({CLUSTER_MEANS_WIDE_SQL})
+SELECT t.row_id, date_trunc('hour', t.time) AS hour,
+       {", ".join(f"w.cluster_{c}_{m}" for c in _CLUSTER_IDS for m in _MEAN_MEASURES)}
+FROM pv_test_readings t LEFT JOIN w ON w.hour = date_trunc('hour', t.time)
+"""
+
+CENTROID_RATIOS_SQL = f"""
+SELECT t.row_id,
+       {", ".join(
+           f"CASE WHEN t.coord1 IS NULL OR isnan(t.coord1) OR t.coord2 IS NULL OR isnan(t.coord2) THEN NULL "
+           f"ELSE 1 / pow(1 + sqrt((t.coord1 - c{c}.coord1) * (t.coord1 - c{c}.coord1) "
+           f"+ (t.coord2 - c{c}.coord2) * (t.coord2 - c{c}.coord2)), 2) END AS cluster_{c}_ratio"
+           for c in _CLUSTER_IDS)}
+FROM pv_test_readings t,
+     {", ".join(f"(SELECT coord1, coord2 FROM pv_centroids WHERE cluster_id = {c}) c{c}" for c in _CLUSTER_IDS)}
+"""
+
+ASSIGN_CLUSTERS_SQL = """
+WITH loc AS (
+  SELECT pv_id, coord1, coord2 FROM (
+    SELECT pv_id, coord1, coord2, row_number() OVER (PARTITION BY pv_id ORDER BY row_id) AS rn
+    FROM pv_test_readings
+    WHERE coord1 IS NOT NULL AND NOT isnan(coord1) AND coord2 IS NOT NULL AND NOT isnan(coord2))
+  WHERE rn = 1),
+d AS (
+  SELECT l.pv_id, l.coord1, l.coord2, c.cluster_id,
+         sqrt((l.coord1 - c.coord1) * (l.coord1 - c.coord1) + (l.coord2 - c.coord2) * (l.coord2 - c.coord2)) AS distance
+  FROM loc l CROSS JOIN pv_centroids c)
+SELECT pv_id, coord1, coord2, cluster_id AS cluster, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY pv_id ORDER BY distance, cluster_id) AS rn FROM d)
+WHERE rn = 1
+"""
