@@ -4,9 +4,11 @@ The presets carry the settings of three single-machine boosting libraries
 (squared loss with deep trees, squared loss with leaf-limited trees, absolute
 loss).  MLlib grows depth-limited trees, so a leaf limit becomes the depth
 that holds that many leaves, and it has no L2 leaf penalty.  MLlib's squared
-loss steps along twice the residual, so its rate is halved; its absolute loss
-steps by the sign of the error, so the label is divided by a training scale
-(the mean absolute deviation from the median) and predictions multiplied back.
+loss steps along twice the residual, so its rate is halved.  Its absolute loss
+moves every prediction by plus or minus the rate each round (the sign of the
+error), in label units; the label is therefore divided by a training scale so
+that a full step of rate 1 is ``ABSOLUTE_STEP`` of the label's mean absolute
+deviation, and predictions are multiplied back.
 """
 
 from __future__ import annotations
@@ -55,6 +57,10 @@ def with_rounds(preset: Preset, rounds: int | None) -> Preset:
     return preset if rounds is None else replace(preset, rounds=min(preset.rounds, rounds))
 
 
+# A full absolute-loss step, as a share of the label's mean absolute deviation.
+ABSOLUTE_STEP = 0.05
+
+
 def label_scale(train: DataFrame, label: str = "label") -> float:
     """Mean absolute deviation of the label from its median, 1 when degenerate."""
     med = train.agg(F.percentile_approx(label, 0.5, 10_000)).first()[0]
@@ -132,7 +138,7 @@ def train_gbt(
     scale = 1.0
     data = train.where(F.col(label).isNotNull()).withColumn("_target", target)
     if preset.loss == "absolute":
-        scale = label_scale(data, "_target")
+        scale = label_scale(data, "_target") * ABSOLUTE_STEP
         data = data.withColumn("_target", F.col("_target") / F.lit(scale))
     rate = preset.rate / 2 if preset.loss == "squared" else preset.rate
     gbt = GBTRegressor(

@@ -189,9 +189,7 @@ def stream_score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from irradiant.models import gbt
     from irradiant.plans import training
 
-    readings = tables.readings(spark, tables_dir)
-    cents = collect_centroids(tables.centroids(spark, tables_dir))
-    prep = training.prepare_split(readings, cents)
+    prep = training.cached_split_features(spark, tables_dir)
     folder = run_folder(spark, "stream_score")
     for preset in (gbt.SQUARED, gbt.COMPACT, gbt.ABSOLUTE):
         model = gbt.train_gbt(
