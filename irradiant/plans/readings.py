@@ -56,9 +56,18 @@ def subset_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame
 # ---- split ---------------------------------------------------------------------------------
 
 def split_sites(spark: SparkSession, tables_dir: str, ratio: float = 0.1, seed: int = 42) -> DataFrame:
-    """Every training reading with its side of the whole-site split."""
-    readings = tables.read_table(spark, tables_dir, "pv_readings").select(ROW_ID, SITE)
-    return split.split_readings(readings, ratio, seed).select(ROW_ID, SITE, "split")
+    """Every training reading with its side of the whole-site split.
+
+    Both sides are written with all input columns, with rows and sites per side beside them.
+    """
+    from irradiant.session import run_folder
+
+    readings = tables.read_table(spark, tables_dir, "pv_readings")
+    folder = run_folder(spark, "split")
+    split.split_readings(readings, ratio, seed).write.mode("overwrite").partitionBy("split").parquet(f"{folder}/readings")
+    written = spark.read.parquet(f"{folder}/readings")
+    split.split_summary(written).write.mode("overwrite").parquet(f"{folder}/summary")
+    return written.select(ROW_ID, SITE, "split")
 
 
 def split_summary(spark: SparkSession, tables_dir: str, ratio: float = 0.1, seed: int = 42) -> DataFrame:
