@@ -72,7 +72,8 @@ def split_sites(spark: SparkSession, tables_dir: str, ratio: float = 0.1, seed:
 
 def split_summary(spark: SparkSession, tables_dir: str, ratio: float = 0.1, seed: int = 42) -> DataFrame:
     """Rows and sites on each side of the whole-site split."""
-    return split.split_summary(split_sites(spark, tables_dir, ratio, seed))
+    readings = tables.read_table(spark, tables_dir, "pv_readings").select(ROW_ID, SITE)
+    return split.split_summary(split.split_readings(readings, ratio, seed))
 
 
 # ---- labels, features, statistics ----------------------------------------------------------

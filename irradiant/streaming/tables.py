@@ -14,17 +14,21 @@ from pyspark.sql import types as T
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name/*.parquet``)."""
+    """Stream table ``name`` of ``folder``: a single ``name.parquet`` file, or a folder of Parquet files.
+
+    The folder is looked up through Hadoop's file system, so local and
+    cluster storage behave alike.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    import os
-
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    single = os.path.join(local, f"{name}.parquet")
-    if os.path.isfile(single):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}")
+    base = folder.rstrip("/")
+    jvm, single, fs = _fs(spark, f"{base}/{name}.parquet")
+    if fs.exists(single):
+        if fs.getFileStatus(single).isFile():
+            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+        return reader.parquet(f"{base}/{name}.parquet")
+    return reader.parquet(f"{base}/{name}")
 
 
 def _fs(spark: SparkSession, path: str):
