@@ -94,15 +94,19 @@ def unclustered_rows(readings: DataFrame) -> DataFrame:
 def cluster_membership(readings: DataFrame, cents: Sequence[Centroid], label: str = "nins") -> DataFrame:
     """Sites, readings and labelled readings per cluster, with unlocated sites as a NULL group.
 
-    Readings are first reduced per site (partial aggregation), so only one row
-    per site reaches the join with the site clusters.
+    One partial aggregation per site gives its location and counts together;
+    only one row per site is then grouped by cluster.
     """
+    x, y = COORDS
+    located = F.col(x).isNotNull() & F.col(y).isNotNull()
     per_site = readings.groupBy(SITE).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(label).alias("n_labelled")
+        F.min(F.when(located, F.struct(ROW_ID, x, y))).alias("_loc"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(label).alias("n_labelled"),
     )
-    sites = site_clusters(readings, cents)
+    best = nearest_centroid(F.col("_loc")[x], F.col("_loc")[y], cents)
     grouped = (
-        per_site.join(sites, SITE, "left")
+        per_site.select(best["cluster"].alias(CLUSTER), "n_rows", "n_labelled")
         .groupBy(CLUSTER)
         .agg(
             F.count(F.lit(1)).alias("n_sites"),
