@@ -179,7 +179,7 @@ def weather_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_features(readings).select(ROW_ID, *weather.WEATHER_FEATURES)
 
 
-# ---- reference SQL (DuckDB) over the raw tables, used by the tests --------------------------
+# ---- DuckDB SQL stating each result over the raw tables, used by the tests --------------------------
 
 TRAINING_LABELS_SQL = """
 SELECT row_id, pv_id, nins AS nins_raw, CASE WHEN nins > 0 THEN nins ELSE 0.0 END AS label

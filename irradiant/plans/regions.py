@@ -88,7 +88,7 @@ def regional_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) over the raw tables, used by the tests --------------------------
+# ---- DuckDB SQL stating each result over the raw tables, used by the tests --------------------------
 
 SITE_CLUSTERS_CTE = """
 loc AS (

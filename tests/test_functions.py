@@ -52,7 +52,7 @@ def test_sun_position_matches_published_example(spark):
     assert abs(r["solar_azimuth"] - 194.34024) < 0.02
 
 
-def test_sun_position_reference_points(spark):
+def test_sun_position_known_points(spark):
     noon = _sun(spark, dt.datetime(2024, 6, 21, 12, 30))
     assert abs(noon["solar_altitude"] - 77.44) < 0.02 and abs(noon["solar_azimuth"] - 180.16) < 0.02
     assert noon["sun_up"] == 1 and math.isclose(noon["solar_altitude_norm"], noon["solar_altitude"] / 90)
