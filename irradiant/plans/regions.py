@@ -199,3 +199,42 @@ SELECT pv_id, coord1, coord2, cluster_id AS cluster, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY pv_id ORDER BY distance, cluster_id) AS rn FROM d)
 WHERE rn = 1
 """
+
+
+def site_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each located site's reported coordinates wander from its first location.
+
+    Per site: located readings, distinct coordinate pairs, the coordinate
+    ranges and the largest distance (degrees) of any located reading from the
+    site's earliest located reading.  Sites whose readings drift are the ones
+    whose per-row closeness ratios vary.
+    """
+    from pyspark.sql import functions as F
+
+    from irradiant.operators.joins import attach
+
+    readings = tables.readings(spark, tables_dir)
+    x, y = COORDS
+    first = sites.site_locations(readings).select(SITE, F.col(x).alias("_x0"), F.col(y).alias("_y0"))
+    located = readings.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(SITE, x, y)
+    joined = attach(located, first, SITE, "inner")
+    dx, dy = F.col(x) - F.col("_x0"), F.col(y) - F.col("_y0")
+    return joined.groupBy(SITE).agg(
+        F.count(F.lit(1)).alias("n_located"),
+        F.count_distinct(x, y).alias("n_locations"),
+        F.min(x).alias("coord1_min"), F.max(x).alias("coord1_max"),
+        F.min(y).alias("coord2_min"), F.max(y).alias("coord2_max"),
+        F.max(F.sqrt(dx * dx + dy * dy)).alias("max_drift"),
+    )
+
+
+def region_means_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and region: the sites and readings behind each hourly region mean."""
+    from pyspark.sql import functions as F
+
+    readings, cents = _inputs(spark, tables_dir)
+    clustered = sites.reading_clusters(readings, cents).where(F.col(CLUSTER).isNotNull())
+    per_site = clustered.groupBy(HOUR, CLUSTER, SITE).agg(F.count(F.lit(1)).alias("_n"))
+    return per_site.groupBy(HOUR, CLUSTER).agg(
+        F.count(F.lit(1)).alias("n_sites"), F.sum("_n").cast("bigint").alias("n_rows")
+    )

@@ -227,3 +227,26 @@ def test_profile_counts_nan_and_sentinels(spark, odd):
     assert prof["temp_a"]["n_distinct"] == raw["temp_a"].dropna().nunique()
 
 
+
+
+def test_site_drift_against_brute_force(spark, odd):
+    from irradiant.plans import regions
+
+    raw = pd.read_parquet(os.path.join(odd, "pv_readings.parquet"))
+    loc = raw[raw.coord1.notna() & raw.coord2.notna()].sort_values("row_id")
+    first = loc.groupby("pv_id").head(1).set_index("pv_id")[["coord1", "coord2"]]
+    d = loc.join(first, on="pv_id", rsuffix="_0")
+    d["dist"] = np.sqrt((d.coord1 - d.coord1_0) ** 2 + (d.coord2 - d.coord2_0) ** 2)
+    exp = d.groupby("pv_id").agg(n=("dist", "size"), drift=("dist", "max"))
+    got = regions.site_drift(spark, odd).toPandas().set_index("pv_id").loc[exp.index]
+    assert (got.n_located.values == exp.n.values).all()
+    assert np.allclose(got.max_drift.values, exp.drift.values)
+
+
+def test_region_means_support_counts_rows(spark, odd):
+    from irradiant.plans import regions
+
+    support = regions.region_means_support(spark, odd)
+    membership = {r["cluster"]: r["n_rows"] for r in regions.cluster_membership(spark, odd).collect()}
+    totals = {r["cluster"]: r["n"] for r in support.groupBy("cluster").agg(F.sum("n_rows").alias("n")).collect()}
+    assert totals == {c: n for c, n in membership.items() if c is not None and n > 0}
