@@ -238,3 +238,21 @@ def region_means_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_site.groupBy(HOUR, CLUSTER).agg(
         F.count(F.lit(1)).alias("n_sites"), F.sum("_n").cast("bigint").alias("n_rows")
     )
+
+SITE_DRIFT_SQL = f"""
+WITH {SITE_CLUSTERS_CTE},
+r AS (SELECT pv_id, coord1, coord2 FROM pv_readings
+      WHERE coord1 IS NOT NULL AND NOT isnan(coord1) AND coord2 IS NOT NULL AND NOT isnan(coord2))
+SELECT r.pv_id, count(*) AS n_located, count(DISTINCT (r.coord1, r.coord2)) AS n_locations,
+       min(r.coord1) AS coord1_min, max(r.coord1) AS coord1_max,
+       min(r.coord2) AS coord2_min, max(r.coord2) AS coord2_max,
+       max(sqrt((r.coord1 - l.coord1) * (r.coord1 - l.coord1) + (r.coord2 - l.coord2) * (r.coord2 - l.coord2)))
+         AS max_drift
+FROM r JOIN loc l USING (pv_id) GROUP BY r.pv_id
+"""
+
+REGION_MEANS_SUPPORT_SQL = f"""
+WITH {SITE_CLUSTERS_CTE}
+SELECT date_trunc('hour', r.time) AS hour, sc.cluster, count(DISTINCT r.pv_id) AS n_sites, count(*) AS n_rows
+FROM pv_readings r JOIN sc USING (pv_id) GROUP BY 1, 2
+"""
