@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,11 +50,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of job ``name`` under the shared root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/runs/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a folder for one run of job ``name`` under the shared root; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/runs/{name}/{uuid.uuid4().hex}"
