@@ -69,9 +69,10 @@ def window_hits(docs: DataFrame, items: DataFrame, window: int, key: str = "doc_
     texts = docs.select(document(key).alias("doc"), text_words("text").alias("words"))
     found = None
     for size in sizes:
-        wanted = tokens.filter(F.col("size") == size).select("shingle").distinct()
+        # hashes are small enough to reach every task in most cases; later joins compare the words
+        wanted = stored(tokens.filter(F.col("size") == size).select(F.xxhash64("shingle").alias("hash")).distinct(), "benchmark-hashes")
         places = texts.select("doc", F.size("words").alias("n_words"), F.posexplode(shingles("words", size)).alias("pos", "shingle"))
-        matches = places.join(wanted, "shingle").withColumn("size", F.lit(size))
+        matches = places.withColumn("hash", F.xxhash64("shingle")).join(wanted, "hash").drop("hash").withColumn("size", F.lit(size))
         found = matches if found is None else found.unionByName(matches)
     found = stored(found, "shingle-places")
 
