@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     step, and Spark knows the table's real size when it plans joins.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
