@@ -37,7 +37,9 @@ def to_utc(c: str | Column = TIME, tz: str = LOCAL_TZ) -> Column:
 
 def epoch_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a zone-less timestamp, with fractions."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c)) / 1e6
+    t = _col(c)
+    # from the fields themselves, as differences of timestamps pass through the session's zone
+    return F.unix_date(t.cast("date")) * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t).cast("double")
 
 
 def localize_time(df: DataFrame, tz: str = LOCAL_TZ, time_col: str = TIME) -> DataFrame:

@@ -140,13 +140,15 @@ def train_gbt(
     if preset.loss == "absolute":
         scale = label_scale(data, "_target") * ABSOLUTE_STEP
         data = data.withColumn("_target", F.col("_target") / F.lit(scale))
+    # every category needs a bin of its own
+    kinds = data.agg(*[F.count_distinct(c) for c in cats]).first() if cats else []
     rate = preset.rate / 2 if preset.loss == "squared" else preset.rate
     gbt = GBTRegressor(
         featuresCol="_features", labelCol="_target", predictionCol="_raw",
         lossType=preset.loss, maxIter=preset.rounds, stepSize=min(rate, 1.0), maxDepth=preset.depth,
         subsamplingRate=preset.row_sampling,
         featureSubsetStrategy="all" if preset.column_sampling >= 1 else str(preset.column_sampling),
-        seed=preset.seed, maxBins=32, cacheNodeIds=True, checkpointInterval=10,
+        seed=preset.seed, maxBins=max([32, *(n + 2 for n in kinds)]), cacheNodeIds=True, checkpointInterval=10,
     )
     stages.append(gbt)
     pipeline = Pipeline(stages=stages).fit(data)

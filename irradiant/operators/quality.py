@@ -10,6 +10,11 @@ from pyspark.sql import types as T
 
 from irradiant.columns import COORDS, LABEL, ROW_ID, SITE, TIME
 from irradiant.functions.missing import present
+from irradiant.functions.time import epoch_seconds
+
+
+# Consecutive ids whose arrival order one task follows.
+ARRIVAL_SPAN = 100_000
 
 
 def content_columns(df: DataFrame, id_col: str = ROW_ID) -> list[str]:
@@ -44,19 +49,28 @@ def drop_copies(readings: DataFrame, id_col: str = ROW_ID) -> DataFrame:
     return first.select("_first.*").select(*readings.columns)
 
 
+def site_series(readings: DataFrame, id_col: str = ROW_ID) -> DataFrame:
+    """One row per site and time with the number of different readings and the mean of each measure.
+
+    Readings equal in all columns but ``id_col`` count once.  NULL, NaN and
+    the sentinel -9999 are missing; a measure without a value stays NULL.
+    """
+    different = readings.drop(id_col).distinct()
+    measures = [f.name for f in readings.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    means = [F.avg(F.when(present(c) & (F.col(c) != -9999.0), F.col(c))).alias(c) for c in measures]
+    return different.groupBy(SITE, TIME).agg(F.count(F.lit(1)).alias("n_readings"), *means)
+
+
 def late_rows(readings: DataFrame, tolerance_seconds: int = 3600, id_col: str = ROW_ID) -> DataFrame:
     """Rows that arrived after a reading more than ``tolerance_seconds`` newer.
 
     Arrival order is ``id_col`` order.  For each row, ``m`` is the largest
     time among rows that arrived before it.  The running maximum is computed
-    in two passes so no single task sees every row: a maximum per range of
-    ids (range partitions of the id order), a running maximum over those few
-    ranges, then a running maximum inside each range.
+    in two passes so no single task sees every row: a maximum per span of
+    ``ARRIVAL_SPAN`` ids, a running maximum over those few spans, then a
+    running maximum inside each span.
     """
-    secs = F.timestamp_diff("SECOND", F.col("_m"), F.col(TIME))
-    ranged = readings.select(id_col, SITE, TIME).repartitionByRange(id_col).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    ranged = readings.select(id_col, SITE, TIME).withColumn("_part", F.floor(F.col(id_col) / ARRIVAL_SPAN))
     inside = Window.partitionBy("_part").orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(TIME).over(inside))
     per_part = local.groupBy("_part").agg(F.max(TIME).alias("_pmax"))
@@ -65,7 +79,8 @@ def late_rows(readings: DataFrame, tolerance_seconds: int = 3600, id_col: str =
     joined = local.join(F.broadcast(carry), "_part", "left").withColumn(
         "_m", F.greatest(F.col("_local"), F.col("_carry"))
     )
-    late = joined.where(F.col("_m").isNotNull()).withColumn("lateness_seconds", -secs)
+    behind = epoch_seconds("_m") - epoch_seconds(TIME)
+    late = joined.where(F.col("_m").isNotNull()).withColumn("lateness_seconds", behind)
     return late.where(F.col("lateness_seconds") > tolerance_seconds).select(
         id_col, SITE, TIME, F.col("lateness_seconds").cast("bigint")
     )

@@ -26,6 +26,11 @@ def dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.drop_copies(tables.read_table(spark, tables_dir, "pv_readings"))
 
 
+def site_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per training site and time, re-sent copies dropped and differing readings averaged."""
+    return quality.site_series(tables.read_table(spark, tables_dir, "pv_readings"))
+
+
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training readings that arrived more than an hour behind newer ones."""
     return quality.late_rows(tables.read_table(spark, tables_dir, "pv_readings"))
@@ -38,13 +43,13 @@ def site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs, NaNs, sentinels, range and distinct values of every training column."""
-    return quality.column_profile(tables.read_table(spark, tables_dir, "pv_readings"))
+    return quality.column_profile(tables.read_stored(spark, tables_dir, "pv_readings"))
 
 
 def compare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns shared, missed or added between training and forecast readings."""
     return quality.compare_columns(
-        tables.read_table(spark, tables_dir, "pv_readings"), tables.read_table(spark, tables_dir, "pv_test_readings")
+        tables.read_stored(spark, tables_dir, "pv_readings"), tables.read_stored(spark, tables_dir, "pv_test_readings")
     )
 
 
@@ -85,7 +90,7 @@ def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model feature columns of the training readings (with the region appended)."""
-    schema = tables.read_table(spark, tables_dir, "pv_readings").withColumn(CLUSTER, F.lit(None).cast("int")).schema
+    schema = tables.read_stored(spark, tables_dir, "pv_readings").withColumn(CLUSTER, F.lit(None).cast("int")).schema
     rows = prepare.select_features(schema)
     return spark.createDataFrame(rows, "feature string, position int, is_categorical boolean")
 

@@ -17,6 +17,9 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 def site_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest located reading of each training site."""
+    missing = set(COORDS) - set(tables.read_stored(spark, tables_dir, "pv_readings").columns)
+    if missing:
+        raise ValueError(f"pv_readings lacks {sorted(missing)}")
     return sites.site_locations(tables.readings(spark, tables_dir))
 
 

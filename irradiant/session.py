@@ -49,6 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names itself, the same in every session; else this session's own."""
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder for one run of job ``name`` under the shared root; Spark's writers create it."""
     return f"{checkpoint_root(spark)}/runs/{name}/{uuid.uuid4().hex}"

@@ -21,6 +21,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with the columns that its files really have, in their declared types where declared."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    declared = {f.name: f.dataType for f in TABLE_SCHEMAS.get(name, [])}
+    return df.select([df[c].cast(declared[c]).alias(c) if c in declared else df[c] for c in df.columns])
+
+
 def read_clean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` with every NaN double turned into NULL."""
     return nan_to_null(read_table(spark, tables_dir, name))

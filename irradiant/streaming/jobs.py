@@ -184,7 +184,7 @@ def score_stream(spark: SparkSession, source_dir: str, model_dir: str, regions,
     run_to_end(stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint))
 
 
-def stream_score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_readings(spark: SparkSession, tables_dir: str, rounds: int | None = None) -> DataFrame:
     """Train and save the models, then score forecast readings arriving as a stream."""
     from irradiant.models import gbt
     from irradiant.plans import training
@@ -193,7 +193,7 @@ def stream_score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_score")
     for preset in (gbt.SQUARED, gbt.COMPACT, gbt.ABSOLUTE):
         model = gbt.train_gbt(
-            prep.train, prep.matrix.names, prep.matrix.categorical, gbt.with_rounds(preset, training.TRIAL_ROUNDS)
+            prep.train, prep.matrix.names, prep.matrix.categorical, gbt.with_rounds(preset, rounds)
         )
         training.save_model(spark, model, f"{folder}/models", prep.matrix)
     score_stream(spark, tables_dir, f"{folder}/models", prep.regions, f"{folder}/scores", f"{folder}/checkpoint")
