@@ -138,8 +138,11 @@ def _token_labels(blocks: list[Tokens], toxic: list[np.ndarray]) -> list[np.ndar
     return out
 
 
-def train_field(sample: pa.Table, epochs: int = 6, rate: float = 0.3) -> ChainField:
-    """Fit on ``sample`` (``text``, ``label``; 1 is toxic).  Without rows of both labels every token is clean."""
+def train_field(sample: pa.Table, steps: int = 240, rate: float = 0.3) -> ChainField:
+    """Fit on ``sample`` (``text``, ``label``; 1 is toxic) in ``steps`` steps or two rounds, whichever are more.
+
+    Without rows of both labels every token is clean.
+    """
     field = ChainField(np.zeros(BUCKETS, np.float32), -4.0, np.zeros((2, 2)))
     blocks, toxic = [], []
     for batch in sample.combine_chunks().to_batches():
@@ -150,7 +153,7 @@ def train_field(sample: pa.Table, epochs: int = 6, rate: float = 0.3) -> ChainFi
         return field
     squares, change_squares = np.full(BUCKETS, 1.0), np.full((2, 2), 1e-6)
     targets = _token_labels(blocks, toxic)
-    for _ in range(epochs):
+    for _ in range(max(2, -(-steps // len(blocks)))):
         for tokens, target in zip(blocks, targets, strict=True):
             emission, forward, backward = field.passes(tokens)
             error = 1 / (1 + np.exp(-np.clip(forward + backward, -60, 60))) - target
