@@ -4,8 +4,8 @@ Three kinds are searched: values assigned to a password-like name, access key
 ids and long hexadecimal strings.  Parts of a text may be URL-encoded, written
 with Unicode escapes, in base64, or compressed, one inside the other.  A
 worklist decodes every such part, searches what comes out, and looks there for
-further encoded parts, until nothing new appears; contents seen before are not
-entered again, so that an archive that contains itself ends.  What is found in
+further encoded parts, until nothing new appears; contents seen before at the same
+place are not entered again, so that an archive that contains itself ends.  What is found in
 a decoded part is reported at the encoded part's place in the original text.
 """
 
@@ -98,9 +98,9 @@ def secrets_in(text: str | None) -> list[tuple[int, str, int, bool]]:
     work, seen = [(start, end, plain, text[start:end]) for start, end, plain in encoded_parts(text)], set()
     while work:
         start, end, plain, source = work.pop()
-        if plain in seen or plain == source:
+        if (start, end, plain) in seen or plain == source:
             continue
-        seen.add(plain)
+        seen.add((start, end, plain))
         for _, kind, _, match in find(plain):
             if match not in source:
                 found.setdefault((start, kind, end), True)

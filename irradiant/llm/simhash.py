@@ -53,15 +53,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``fingerprint`` (a long that holds the 64 bits) for every row; a NULL text has no words."""
+    """``key``, ``text_hash`` and ``fingerprint`` (a long that holds the 64 bits) for every row; a NULL text has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], [key, "fingerprint"])
+            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints)], [key, "text_hash", "fingerprint"])
 
-    docs = docs.select(key, "text")
-    return docs.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, fingerprint long")
+    docs = docs.select(key, F.xxhash64("text").alias("text_hash"), "text")
+    return docs.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, text_hash long, fingerprint long")
 
 
 def tree_links(points: np.ndarray, distance: int) -> np.ndarray:
@@ -143,22 +143,42 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     return sharded.mapInArrow(lambda batches: _shard_links(batches, distance), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int, key: str) -> DataFrame:
+    """``fingerprints`` of ``docs`` with ``group``, a fingerprint that all rows of a group share, and its smallest key as ``component_id``."""
+    prints = stored(fingerprints(docs, shingle, key), "fingerprints")
+    smallest = prints.groupBy("fingerprint").agg(F.min(key).alias("smallest"))
+    groups = connected_components(fingerprint_links(prints, distance)).withColumnRenamed("node", "fingerprint")
+    smallest = smallest.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    least = smallest.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    named = stored(smallest.select("fingerprint", "group").join(least, "group"), "fingerprint-groups")
+    return prints.join(named.select("fingerprint", "group", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int, distance: int, key: str = "doc_id") -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id``, the smallest key of the row's group, for every row of ``docs``.
 
     Rows with equal fingerprints are one group, those without words included.
     A group whose keys are all NULL has a NULL ``component_id``.
     """
-    prints = stored(fingerprints(docs, shingle, key), "fingerprints")
-    smallest = prints.groupBy("fingerprint").agg(F.min(key).alias("smallest"))
-    groups = connected_components(fingerprint_links(prints, distance)).withColumnRenamed("node", "fingerprint")
-    smallest = smallest.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
-    least = smallest.groupBy("group").agg(F.min("smallest").alias("component_id"))
-    named = stored(smallest.select("fingerprint", "group").join(least, "group").select("fingerprint", "component_id"), "fingerprint-groups")
-    return prints.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return _grouped(docs, shingle, distance, key).select(key, "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, distance: int, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of their group, all columns unchanged; rows with a NULL key stay."""
-    copies = near_duplicates(docs, shingle, distance, key).filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(stored(copies, "copies"), key, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group, that of its smallest key, all columns unchanged; rows with a NULL key stay.
+
+    Different texts may share a key: each is judged by its own group, and of
+    those with a group's smallest key the one with the smallest hash stays.
+    Of rows equal in key and text one stays.
+    """
+    rows = _grouped(docs, shingle, distance, key).filter(F.col(key).isNotNull())
+    # one entry for each key and text; only a group's smallest key can stay
+    texts = stored(rows.groupBy(key, "text_hash", "group", "component_id").agg(F.count("*").alias("uses")), "keyed-texts")
+    first = texts.filter(F.col(key) == F.col("component_id")).groupBy("group").agg(F.min("text_hash").alias("first"))
+    judged = texts.join(first, "group").withColumn("stays", (F.col(key) == F.col("component_id")) & (F.col("text_hash") == F.col("first")))
+    judged = stored(judged.filter("not stays or uses > 1").select(F.struct(F.col(key).alias("key"), F.col("text_hash").alias("text")).alias("row"), "stays"), "copies")
+    row = F.struct(F.col(key).alias("key"), F.xxhash64("text").alias("text"))
+    kept = docs.join(judged, row == judged["row"], "left_anti").select(docs.columns)
+    repeated = judged.filter("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, row == repeated["row"], "left_semi").select(docs.columns).dropDuplicates([key, "text"]))

@@ -76,10 +76,18 @@ def test_fingerprints_and_groups_match_brute_force(docs, rows, nothing):
     assert all(r.component_id == least[group[r.fingerprint % 2**64]] for r in found)
     kept = simhash.without_near_duplicates(docs, 3, 2)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} - {None} == set(least.values())
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(least.values())
     assert simhash.near_duplicates(nothing, 3, 2).count() == 0
 
 
+def test_texts_that_share_a_key_are_judged_apart(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 40) for _ in range(3))
+    table = spark.createDataFrame([(5, a), (7, a), (3, b), (5, b), (5, c), (5, c)], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(table, 3, 2).collect()
+    assert sorted(map(tuple, kept)) == sorted([(5, a), (3, b), (5, c)])
+
+
 def test_tree_links_equal_brute_force():
     rng = np.random.default_rng(1)
     points = {int(b) ^ sum(1 << int(k) for k in set(rng.integers(0, 64, rng.integers(0, 5)))) for b in rng.integers(0, 2**63, 5) for _ in range(150)}
@@ -161,6 +169,8 @@ def test_secrets_in_every_layer(docs, rows):
     layers.append("".join(f"\\u{ord(c):04x}" for c in secret))
     for layer in layers:
         assert secret_scan.secrets_in(f"é {layer} z") == [(2, "assign", 2 + len(layer), True)]
+    twice = secret_scan.secrets_in(f"{layers[1]} {layers[1]}")
+    assert [s for s, *_ in twice] == [0, len(layers[1]) + 1]  # each occurrence counts
     plain = 'é passwd = "short" API_KEY=ABCDEFGH AKIA' + "B" * 12 + " " + "0f" * 16 + " token: secret: abcdefgh"
     assert [(k, plain[s:e]) for s, k, e, _ in secret_scan.secrets_in(plain)] == [("assign", "API_KEY=ABCDEFGH"), ("access", "AKIA" + "B" * 12), ("hex", "0f" * 16)]
     assert secret_scan.secrets_in(None) == [] and secret_scan.scan(docs).count() == len(rows)
