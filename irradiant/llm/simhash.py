@@ -173,9 +173,12 @@ def without_near_duplicates(docs: DataFrame, shingle: int, distance: int, key: s
     rows = _grouped(docs, shingle, distance, key).filter(F.col(key).isNotNull())
     # one entry for each key and text; only a group's smallest key can stay
     texts = stored(rows.groupBy(key, "text_hash", "group", "component_id").agg(F.count("*").alias("uses")), "keyed-texts")
-    first = texts.filter(F.col(key) == F.col("component_id")).groupBy("group").agg(F.min("text_hash").alias("first"))
-    judged = texts.join(first, "group").withColumn("stays", (F.col(key) == F.col("component_id")) & (F.col("text_hash") == F.col("first")))
-    judged = stored(judged.filter("not stays or uses > 1").select(F.struct(F.col(key).alias("key"), F.col("text_hash").alias("text")).alias("row"), "stays"), "copies")
+    least = texts.filter(F.col(key) == F.col("component_id"))
+    first = least.groupBy("group").agg(F.min("text_hash").alias("first"))
+    least = least.join(first, "group").withColumn("stays", F.col("text_hash") == F.col("first"))
+    others = texts.filter(F.col(key) != F.col("component_id")).withColumn("stays", F.lit(False))
+    judged = least.filter("not stays or uses > 1").drop("first").unionByName(others)
+    judged = stored(judged.select(F.struct(F.col(key).alias("key"), F.col("text_hash").alias("text")).alias("row"), "stays"), "copies")
     row = F.struct(F.col(key).alias("key"), F.xxhash64("text").alias("text"))
     kept = docs.join(judged, row == judged["row"], "left_anti").select(docs.columns)
     repeated = judged.filter("stays")
