@@ -11,8 +11,10 @@ cut into nested blocks, for example region > site > day:
 3. at every level a window over these small summaries carries the last value
    of earlier blocks (or the first of later ones) into the next block;
 4. the carried values are coalesced from the nearest level outwards and
-   joined back to the rows on the finest block key, the key the rows are
-   already partitioned by, so the rows shuffle once.
+   joined back to the rows on the finest block key.
+
+The rows of step 1 are stored, so that the input is read, shuffled and sorted
+once for both the summaries and the join.
 
 The result equals one window per group ordered by
 ``(level keys..., order...)``.
@@ -25,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from irradiant.operators.joins import materialize
 
 FORWARD = "forward_then_backward"
 BACKWARD = "backward_then_forward"
@@ -74,7 +77,7 @@ def segmented_fill(
         exprs[f"{tag[c]}_run"] = F.last(c, ignorenulls=True).over(running)
         exprs[f"{tag[c]}_head"] = F.first(c, ignorenulls=True).over(whole)
         exprs[f"{tag[c]}_tail"] = F.last(c, ignorenulls=True).over(whole)
-    rows = df.withColumns(exprs)
+    rows = materialize(df.withColumns(exprs))
     summary = rows.groupBy(*block_keys).agg(
         *[F.first(f"{tag[c]}_{part}").alias(f"{tag[c]}_{part}") for c in columns for part in ("head", "tail")]
     )
@@ -110,7 +113,7 @@ def segmented_fill(
         fills[f"{tag[c]}_carry"] = F.coalesce(*parts)
     carried = carried.select(*block_keys, *[v.alias(k) for k, v in fills.items()])
 
-    # 3. one join back on the finest block key, which the rows are already partitioned by
+    # 3. one join back on the finest block key
     out = rows.join(carried, block_keys, "left")
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"{tag[c]}_run"), F.col(f"{tag[c]}_carry")) for c in columns})
     helpers = [f"{tag[c]}_{p}" for c in columns for p in ("run", "head", "tail", "carry")]

@@ -1,35 +1,24 @@
-"""Joins of a large table with a table derived from it.
+"""Stages stored between steps, and joins of a large table with a table derived from it.
 
-A side is broadcast only after its row count is checked against a limit;
-beyond the limit the join shuffles on its keys, and adaptive execution splits
-a skewed partition of the large side.
+A stored stage is a Parquet table, so later steps read only the columns they
+need and Spark knows its real size: a small side is broadcast, a large one
+shuffles on the join's keys, and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from irradiant.session import checkpoint_root
-
-# Rows of a derived side that may be sent to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+from irradiant.session import run_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def small_side(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a derived table and mark it for broadcast when it has at most ``row_limit`` rows."""
-    df = materialize(df)
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
+    """Write ``df`` to a new folder of the shared checkpoint folder and read it back."""
+    path = run_folder(df.sparkSession, "stages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach(big: DataFrame, small: DataFrame, on, how: str = "left", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` (derived, materialised here) to ``big``, broadcasting it when its size allows."""
-    return big.join(small_side(small, row_limit), on, how)
+def attach(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``small``, a derived table that is stored first, to ``big``."""
+    return big.join(materialize(small), on, how)

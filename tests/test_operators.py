@@ -67,6 +67,29 @@ def test_hot_site_blocks_give_the_same_fill(spark, odd, job, monkeypatch):
     pd.testing.assert_frame_equal(normal, hot)
 
 
+@pytest.mark.parametrize(
+    "job, group, order, ahead",
+    [
+        ("fill_by_cluster", "cluster", ["pv_id", "hour", "row_id"], True),
+        ("fill_by_cluster_hour", "cluster", ["hour", "row_id"], True),
+        ("fill_by_site", "pv_id", ["time", "row_id"], False),
+    ],
+)
+def test_fills_equal_one_window_per_group(spark, sf001, job, group, order, ahead, monkeypatch):
+    monkeypatch.setattr(fills, "ROW_SPAN", 1000)
+    monkeypatch.setattr(fills, "SITE_RANGE", 9)
+    found = getattr(fills, f"{job}_job")(spark, sf001).toPandas().set_index("row_id").sort_index()
+    rows = tables.readings(spark, sf001)
+    if group == "cluster":
+        rows = fills._clustered_readings(spark, sf001)[0]
+    raw = rows.toPandas().sort_values(order)
+    columns = [c for c in found.columns if c not in ("pv_id", "cluster")]
+    groups = raw.groupby(group)[columns]
+    first, second = (groups.ffill(), groups.bfill()) if ahead else (groups.bfill(), groups.ffill())
+    filled = raw[columns].fillna(first).fillna(second).set_index(raw["row_id"]).sort_index()
+    pd.testing.assert_frame_equal(found[columns], filled)
+
+
 def test_site_locations_take_earliest_located_row(spark):
     df = make_readings(spark, [
         {"pv_id": "S", "coord1": None, "coord2": 1.0}, {"pv_id": "S", "coord1": 2.0, "coord2": 3.0},
