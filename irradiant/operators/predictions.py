@@ -28,6 +28,11 @@ def latest_predictions(preds: DataFrame) -> DataFrame:
     )
 
 
+def upsert_predictions(current: DataFrame | None, scored: DataFrame) -> DataFrame:
+    """The table ``current``, keyed by ``(row_id, model)``, with newly ``scored`` lines merged in; the latest scoring wins."""
+    return latest_predictions(scored if current is None else current.unionByName(scored))
+
+
 def current_floored(preds: DataFrame) -> DataFrame:
     """Latest prediction per reading and model as ``p``, floored at 0 (NULL stays NULL)."""
     return latest_predictions(preds).select(ROW_ID, "model", "split", floor_at_zero("pred").alias("p"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from irradiant.columns import CLUSTER, COORDS, HOUR, ROW_ID, SITE
-from irradiant.functions.spatial import centroid_ratios, collect_centroids, ratio_columns
+from irradiant.functions.spatial import Centroid, centroid_ratios, collect_centroids, ratio_columns
 from irradiant.functions.time import hour_bucket
 from irradiant.operators import regional, sites
 from irradiant.sources import tables
@@ -144,8 +144,13 @@ SELECT row_id, pv_id, time FROM pv_readings WHERE pv_id NOT IN (SELECT pv_id FRO
 """
 
 
-def site_kmeans(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
-    """K-means regions of the training site locations, with centroids and model stored."""
+def site_kmeans(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42, model_path: str | None = None) -> DataFrame:
+    """K-means regions of the training site locations.
+
+    The fitted centroids, which are all of the model, are stored at
+    ``model_path`` (by default in the run's own folder); ``saved_regions``
+    reads them back to assign other sites.
+    """
     from irradiant.models.kmeans import assign_and_refit, centroid_table, fit_site_kmeans
     from irradiant.session import run_folder
     from irradiant.sources.sinks import write_table
@@ -153,11 +158,17 @@ def site_kmeans(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 4
     locations = sites.site_locations(tables.readings(spark, tables_dir)).select(SITE, *COORDS)
     cents = fit_site_kmeans(locations, k, seed)
     folder = run_folder(spark, "site_kmeans")
-    write_table(centroid_table(spark, cents), f"{folder}/centroids")
+    write_table(centroid_table(spark, cents), model_path or f"{folder}/centroids")
     out = assign_and_refit(locations, cents)
     write_table(out, f"{folder}/sites")
     return spark.read.parquet(f"{folder}/sites")
 
+
+def saved_regions(spark: SparkSession, model_path: str) -> list[Centroid]:
+    """Centroids that ``site_kmeans`` stored, as ``sites.assign_clusters`` takes them."""
+    return collect_centroids(spark.read.parquet(model_path), CLUSTER)
+
+
 _MEAN_MEASURES = ("uv_idx", "nins", "humidity")
 _CLUSTER_IDS = range(10)
 

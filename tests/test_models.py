@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from irradiant.functions import solar, weather
 from irradiant.models import gbt
 from irradiant.models.kmeans import assign_and_refit, fit_site_kmeans
+from irradiant.operators import sites
+from irradiant.plans import regions
 from irradiant.sources import tables
 
 
@@ -34,6 +36,13 @@ def test_kmeans_recovers_separated_groups(spark):
         assert math.isclose(part.coord1.mean(), cx, abs_tol=1e-6) and math.isclose(part.coord2.mean(), cy, abs_tol=1e-6)
 
 
+def test_saved_regions_assign_sites_as_fitted(spark, odd, tmp_path):
+    fitted = regions.site_kmeans(spark, odd, k=4, model_path=str(tmp_path / "regions"))
+    cents = regions.saved_regions(spark, str(tmp_path / "regions"))
+    again = sites.assign_clusters(fitted.select("pv_id", "coord1", "coord2"), cents)
+    assert {(r.pv_id, r.cluster) for r in fitted.collect()} == {(r.pv_id, r.cluster) for r in again.collect()}
+
+
 @pytest.fixture(scope="module")
 def learnable(spark, sf0001):
     """Readings with a label that follows the sun and the clouds, split by row parity of the site."""

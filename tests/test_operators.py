@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from irradiant.operators import blend, prepare, quality, ranking, sites, split
 from irradiant.operators import predictions as pred_ops
 from irradiant.plans import fills
+from irradiant.plans.predictions import latest_model_predictions
 from irradiant.sources import tables
 
 from .helpers import make_readings
@@ -187,6 +188,22 @@ def test_latest_predictions_are_idempotent(spark, odd):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_scored_lines_are_merged_into_the_stored_table(spark, tmp_path):
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    lines = lambda *rows: spark.createDataFrame(rows, "row_id long, model string, split string, pred double, scored_at timestamp_ntz")
+    lines((1, "m", "val", 1.0, day[0]), (2, "m", "val", 2.0, day[2])).write.parquet(str(tmp_path / "current"))
+    lines((1, "m", "val", 5.0, day[1]), (2, "m", "val", 6.0, day[1]), (3, "m", "val", None, day[1])).write.parquet(str(tmp_path / "pv_model_preds.parquet"))
+    found = latest_model_predictions(spark, str(tmp_path), str(tmp_path / "current")).collect()
+    assert {(r.row_id, r.pred) for r in found} == {(1, 5.0), (2, 2.0), (3, None)}
+
+
+def test_medians_equal_numpy(spark):
+    rng = np.random.default_rng(4)
+    data = pd.DataFrame({"a": rng.normal(size=30_001), "b": rng.integers(0, 3, 30_001).astype(float), "c": np.r_[rng.exponential(size=30_000), np.nan]})
+    found = {r.column_name: r["median"] for r in prepare.exact_medians(spark.createDataFrame(data), ["a", "b", "c"]).collect()}
+    assert found == pytest.approx({c: float(np.nanmedian(data[c])) for c in data}, abs=1e-12)
+
+
 def test_grids():
     assert len(blend.simplex_grid()) == 66
     cube = blend.cube_grid()
