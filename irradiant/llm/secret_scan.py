@@ -28,9 +28,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Shorter runs never count, and a run is only tried from its start.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-URL_PART = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+# Encoded parts are only tried from the start of a run, so that a long text without spaces takes linear time.
+URL_PART = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-ESCAPED_PART = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+ESCAPED_PART = re.compile(r"(?<![^\s\\])[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 BASE64_PART = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # Characters of a decompressed part that are searched at once, and carried over to the next stretch.
 STRETCH, OVERLAP = 1 << 24, 1 << 12
@@ -49,19 +50,24 @@ def find(text: str) -> Iterator[tuple[int, str, int, str]]:
         yield m.start(), "hex", m.end(), m[0]
 
 
+def _compressed(data: bytes) -> bool:
+    """Whether ``data`` starts as gzip or zlib data do; a few plain texts do as well."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0)
+
+
 def _readable(data: bytes) -> Iterator[str]:
     """``data`` as text, decompressed first if it is compressed; nothing if it is no text."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0):
-        unpacker, tail = zlib.decompressobj(47), b""
+    if _compressed(data):
+        unpacker, rest, tail = zlib.decompressobj(47), data, b""
         try:
-            while data and not unpacker.eof:
-                piece = tail + unpacker.decompress(data, STRETCH)
-                data, tail = unpacker.unconsumed_tail, piece[-OVERLAP:]
+            while not unpacker.eof and (fresh := unpacker.decompress(rest, STRETCH)):
                 # a compressed layer may hold another one
-                yield from _readable(piece) if piece[:2] == b"\x1f\x8b" else [piece.decode("utf-8", "replace")]
+                yield from _readable(fresh) if not tail and _compressed(fresh) else [(tail + fresh).decode("utf-8", "replace")]
+                rest, tail = unpacker.unconsumed_tail, (tail + fresh)[-OVERLAP:]
         except zlib.error:
+            pass
+        if tail:
             return
-        return
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:

@@ -6,6 +6,7 @@ The odd rows hold NULLs, empty and long texts, repeated rows and columns named l
 from __future__ import annotations
 
 import base64
+import gzip
 import itertools
 import random
 import re
@@ -138,6 +139,8 @@ def test_repeated_passages_stay_once(docs, rows, nothing):
     holders = [i for i in range(120, 124) if "\n".join(passage) in found[i].text]
     assert holders == [120]
     assert found[120].text == rows[120][1] and found[121].score > 60
+    lines = rows[121][1].split("\n")
+    assert found[121].text.split("\n") == lines[:3] + lines[9:]
     assert found[124].text == "" or len(rows[124][1].split()) < 40
     assert found[130].text is None and found[3].text == rows[3][1]
     assert line_dedup.without_repeated_passages(docs, 40).count() == len(rows)
@@ -174,6 +177,11 @@ def test_secrets_in_every_layer(docs, rows):
     plain = 'é passwd = "short" API_KEY=ABCDEFGH AKIA' + "B" * 12 + " " + "0f" * 16 + " token: secret: abcdefgh"
     assert [(k, plain[s:e]) for s, k, e, _ in secret_scan.secrets_in(plain)] == [("assign", "API_KEY=ABCDEFGH"), ("access", "AKIA" + "B" * 12), ("hex", "0f" * 16)]
     assert secret_scan.secrets_in(None) == [] and secret_scan.scan(docs).count() == len(rows)
+    # "x?" also starts some compressed data, and layers may be compressed twice
+    query, again = quote(f"x?{secret}", safe=""), base64.b64encode(gzip.compress(zlib.compress(secret.encode()))).decode()
+    assert [len(secret_scan.secrets_in(part)) for part in (query, again)] == [1, 1]
+    # runs without spaces take linear time
+    assert secret_scan.secrets_in("x" * 1_000_000 + "%" + "y" * 1_000_000 + "\\") == []
 
 
 def test_classifiers_on_held_out_rows(spark, docs):
