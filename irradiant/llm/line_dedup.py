@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -79,6 +79,20 @@ def repeated_passages(docs: DataFrame, min_words: int, key: str = "doc_id") -> D
     return passages.filter(F.col("n_words") >= min_words).drop("run")
 
 
+def _without_lines(text: Column, cuts: Column) -> Column:
+    """``text`` without the lines of ``cuts`` (``start``, ``stop``), which are sorted and do not overlap."""
+
+    def kept(lines: Column) -> Column:
+        def before(end: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(cuts, i - 1)["stop"], F.lit(0))
+            return F.slice(lines, start + 1, end - start)
+
+        return F.array_join(F.flatten(F.transform(F.concat(cuts["start"], F.array(F.size(lines))), before)), "\n")
+
+    # the text is split once, as the only element of an array
+    return F.transform(F.array(F.split(text, "\n")), kept)[0]
+
+
 def without_repeated_passages(docs: DataFrame, min_words: int, key: str = "doc_id", removed: str | None = None) -> DataFrame:
     """All rows of ``docs``; ``text`` lacks the lines of passages that occur earlier, in order of key and line.
 
@@ -88,9 +102,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int, key: str = "doc_i
     the same passages.
     """
     cuts = repeated_passages(docs, min_words, key).groupBy("doc")
-    cuts = stored(cuts.agg(F.collect_list(F.struct("start", "stop")).alias("cuts"), F.sum("n_words").alias("cut_words")), "cuts")
-    inside = lambda i: F.exists(cuts["cuts"], lambda cut: (i >= cut["start"]) & (i < cut["stop"]))
-    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda _, i: ~inside(i)), "\n")
+    cuts = stored(cuts.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts"), F.sum("n_words").alias("cut_words")), "cuts")
+    kept = _without_lines(docs["text"], cuts["cuts"])
     joined = docs.join(cuts, F.struct(docs[key].alias("key"), F.xxhash64(docs["text"]).alias("text")) == cuts["doc"], "left")
     text = F.when(cuts["cuts"].isNull(), docs["text"]).otherwise(kept).alias("text")
     columns = [text if c == "text" else docs[c] for c in docs.columns if c != removed]
