@@ -4,8 +4,9 @@ A document is cut into chunks of whole lines.  Where to cut depends only on
 the two lines around the cut: a rolling hash over their hashes decides, and a
 line of prose length always stands alone.  The same passage is therefore cut
 alike wherever it occurs.  A chunk repeats if the same bytes occur at an
-earlier place in the corpus.  Neighbouring repeated chunks form a passage, and
-passages of enough words are removed, so the first occurrence always stays.
+earlier place in the corpus.  Repeated chunks with no other words between them
+form a passage, whatever blank lines it has, and passages of enough words are
+removed, so the first occurrence always stays.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ PROSE_WORDS = 8
 MASK = (1 << 64) - 1
 
 
-def line_chunks(text: str | None) -> Iterator[tuple[int, int, int, str]]:
-    """First line, line after the last, words and text of each chunk that has words."""
+def line_chunks(text: str | None) -> Iterator[tuple[int, int, int, int, str]]:
+    """First line, line after the last, first word, word after the last and text of each chunk that has words."""
     lines = (text or "").split("\n")
     words = [len(line.split()) for line in lines]
     hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    start, rolling = 0, hashes[0]
+    start, seen, rolling = 0, 0, hashes[0]
     for i in range(1, len(lines) + 1):
         if i < len(lines):
             # the factor shifts the older line out of the window of two lines
@@ -41,23 +42,25 @@ def line_chunks(text: str | None) -> Iterator[tuple[int, int, int, str]]:
             if max(words[i - 1], words[i]) < PROSE_WORDS and (mixed >> 40) % CUT_EVERY:
                 continue
         if count := sum(words[start:i]):
-            yield start, i, count, "\n".join(lines[start:i])
-        start = i
+            yield start, i, seen, seen + count, "\n".join(lines[start:i])
+        start, seen = i, seen + count
 
 
 def _chunks(docs: DataFrame, key: str) -> DataFrame:
-    """``doc``, ``start``, ``stop`` (lines), ``n_words``, ``hash`` and ``text`` of every chunk."""
+    """``doc``, ``start``, ``stop`` (lines), ``word``, ``end_word``, ``hash`` and ``chunk`` (the text) of every chunk."""
+
+    kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column(1)):
                 if found := list(line_chunks(text.as_py())):
-                    start, stop, words, texts = zip(*found, strict=True)
+                    *places, texts = zip(*found, strict=True)
                     owner = pa.repeat(batch.column(0)[i], len(found)) if pa.types.is_primitive(batch.column(0).type) else pa.array([batch.column(0)[i].as_py()] * len(found), batch.column(0).type)
-                    yield pa.RecordBatch.from_arrays([owner, pa.array(start, pa.int32()), pa.array(stop, pa.int32()), pa.array(words, pa.int64()), pa.array(texts, batch.column(1).type)], ["doc", "start", "stop", "n_words", "chunk"])
+                    yield pa.RecordBatch.from_arrays([owner, *map(pa.array, places, kinds), pa.array(texts, batch.column(1).type)], ["doc", "start", "stop", "word", "end_word", "chunk"])
 
     docs = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64("text").alias("text")).alias("doc"), "text")
-    schema = f"doc {docs.schema['doc'].dataType.simpleString()}, start int, stop int, n_words long, chunk string"
+    schema = f"doc {docs.schema['doc'].dataType.simpleString()}, start int, stop int, word long, end_word long, chunk string"
     return docs.mapInArrow(run, schema).withColumn("hash", F.xxhash64("chunk"))
 
 
@@ -69,13 +72,15 @@ def repeated_passages(docs: DataFrame, min_words: int, key: str = "doc_id") -> D
     texts = chunks.groupBy("hash", "chunk").agg(F.count("*").alias("uses"), F.min(place).alias("first"))
     repeated = texts.groupBy("hash").agg(F.count("*").alias("texts"), F.sum("uses").alias("uses"), F.min("first").alias("first"))
     repeated = stored(repeated.filter("texts = 1 and uses > 1").select("hash", "first"), "repeated-chunks")
-    later = chunks.select("doc", "start", "stop", "n_words", "hash").join(repeated, "hash").filter(F.struct("doc", "start") != F.col("first"))
-    # chunks without a gap between them are one passage
+    places = chunks.select("doc", "start", "stop", "word", "end_word", "hash")
+    later = places.join(repeated, "hash").filter(F.struct("doc", "start") != F.col("first"))
+    # chunks without words between them are one passage
     order = W.partitionBy("doc").orderBy("start")
-    later = later.select("doc", "start", "stop", "n_words").distinct()
-    new = F.coalesce((F.lag("stop").over(order) != F.col("start")).cast("int"), F.lit(1))
+    later = later.select("doc", "start", "stop", "word", "end_word").distinct()
+    new = F.coalesce((F.lag("end_word").over(order) != F.col("word")).cast("int"), F.lit(1))
     runs = later.withColumn("new", new).withColumn("run", F.sum("new").over(order))
-    passages = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"))
+    n_words = (F.max("end_word") - F.min("word")).alias("n_words")
+    passages = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), n_words)
     return passages.filter(F.col("n_words") >= min_words).drop("run")
 
 

@@ -147,6 +147,17 @@ def test_repeated_passages_stay_once(docs, rows, nothing):
     assert line_dedup.without_repeated_passages(nothing, 40).count() == 0
 
 
+def test_blank_lines_do_not_break_a_repeated_passage(spark):
+    rng = random.Random(21)
+    paragraphs = [" ".join(prose(rng, 30).split()) for _ in range(3)]
+    own = [" ".join(prose(rng, 20).split()) for _ in range(4)]
+    first, later = "\n\n".join([own[0], *paragraphs, own[1]]), "\n\n".join([own[2], *paragraphs, own[3]])
+    table = spark.createDataFrame([(1, first), (2, later)], "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.without_repeated_passages(table, 40, removed="words").collect()}
+    assert (found[1].text, found[1].words) == (first, 0)
+    assert (found[2].text, found[2].words) == (f"{own[2]}\n\n\n{own[3]}", 90)
+
+
 def test_mix_keeps_every_source_within_a_block(docs, rows, nothing):
     units, blocks = {"a": 7, "b": 2, "c": 1}, {"a": 90, "b": 33, "c": 10}
     slots = sorted(
