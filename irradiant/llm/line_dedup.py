@@ -1,12 +1,12 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
-
-A document is cut into chunks of whole lines.  Where to cut depends only on
-the two lines around the cut: a rolling hash over their hashes decides, and a
-line of prose length always stands alone.  The same passage is therefore cut
-alike wherever it occurs.  A chunk repeats if the same bytes occur at an
-earlier place in the corpus.  Repeated chunks with no other words between them
-form a passage, whatever blank lines it has, and passages of enough words are
-removed, so the first occurrence always stays.
+"""Removal of passages that repeat across documents, by overlapping chunks of lines.
+
+A line of prose length is a chunk of its own, and a shorter line forms one with
+each of its neighbours, as it says little alone.  Blank lines do not count.  A
+passage of several lines therefore has the same chunks wherever it occurs,
+whatever surrounds it.  A chunk repeats if the same bytes occur at an earlier
+place in the corpus.  Repeated chunks with no other words between them form a
+passage, and passages of enough words are removed, so the first occurrence of
+every line always stays.
 """
 
 from __future__ import annotations
@@ -14,47 +14,40 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from irradiant.llm.tables import stored
 
-# One in so many places between short lines is a cut.
-CUT_EVERY = 2
 # Lines of so many words are chunks of their own.
 PROSE_WORDS = 8
-MASK = (1 << 64) - 1
-
-
-def line_chunks(text: str | None) -> Iterator[tuple[int, int, int, int, str]]:
-    """First line, line after the last, first word, word after the last and text of each chunk that has words."""
-    lines = (text or "").split("\n")
-    words = [len(line.split()) for line in lines]
-    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    start, seen, rolling = 0, 0, hashes[0]
-    for i in range(1, len(lines) + 1):
-        if i < len(lines):
-            # the factor shifts the older line out of the window of two lines
-            rolling = ((rolling << 32) + hashes[i]) & MASK
-            mixed = rolling * 0x9E3779B97F4A7C15 & MASK
-            if max(words[i - 1], words[i]) < PROSE_WORDS and (mixed >> 40) % CUT_EVERY:
-                continue
-        if count := sum(words[start:i]):
-            yield start, i, seen, seen + count, "\n".join(lines[start:i])
-        start, seen = i, seen + count
-
-
-def _chunks(docs: DataFrame, key: str) -> DataFrame:
-    """``doc``, ``start``, ``stop`` (lines), ``word``, ``end_word``, ``hash`` and ``chunk`` (the text) of every chunk."""
 
+
+def line_chunks(text: str | None, alone: int = PROSE_WORDS) -> Iterator[tuple[int, int, int, int, str]]:
+    """First line, line after the last, first word, word after the last and text of each chunk.
+
+    Lines of ``alone`` words are chunks of their own.
+    """
+    last, seen = None, 0
+    for i, line in enumerate((text or "").split("\n")):
+        if not (words := len(line.split())):
+            continue
+        if last and min(last[1], words) < alone:
+            yield last[0], i + 1, seen - last[1], seen + words, f"{last[2]}\n{line}"
+        if words >= alone:
+            yield i, i + 1, seen, seen + words, line
+        last, seen = (i, words, line), seen + words
+
+
+def _chunks(docs: DataFrame, key: str, alone: int) -> DataFrame:
+    """``doc``, ``start``, ``stop`` (lines), ``word``, ``end_word``, ``hash`` and ``chunk`` (the text) of every chunk."""
     kinds = pa.int32(), pa.int32(), pa.int64(), pa.int64()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch.column(1)):
-                if found := list(line_chunks(text.as_py())):
+                if found := list(line_chunks(text.as_py(), alone)):
                     *places, texts = zip(*found, strict=True)
                     owner = pa.repeat(batch.column(0)[i], len(found)) if pa.types.is_primitive(batch.column(0).type) else pa.array([batch.column(0)[i].as_py()] * len(found), batch.column(0).type)
                     yield pa.RecordBatch.from_arrays([owner, *map(pa.array, places, kinds), pa.array(texts, batch.column(1).type)], ["doc", "start", "stop", "word", "end_word", "chunk"])
@@ -66,8 +59,9 @@ def _chunks(docs: DataFrame, key: str) -> DataFrame:
 
 def repeated_passages(docs: DataFrame, min_words: int, key: str = "doc_id") -> DataFrame:
     """``doc``, ``start``, ``stop`` (lines) and ``n_words`` of every repeated passage but its first occurrence."""
-    chunks = _chunks(docs, key)
-    place = F.struct("doc", "start").alias("place")
+    # a single line is a passage if it has enough words
+    chunks = _chunks(docs, key, min(PROSE_WORDS, min_words))
+    place = F.struct("doc", "start")
     # grouping by the text itself compares all bytes; a hash of two texts would decide nothing and is left alone
     texts = chunks.groupBy("hash", "chunk").agg(F.count("*").alias("uses"), F.min(place).alias("first"))
     repeated = texts.groupBy("hash").agg(F.count("*").alias("texts"), F.sum("uses").alias("uses"), F.min("first").alias("first"))
@@ -75,9 +69,9 @@ def repeated_passages(docs: DataFrame, min_words: int, key: str = "doc_id") -> D
     places = chunks.select("doc", "start", "stop", "word", "end_word", "hash")
     later = places.join(repeated, "hash").filter(F.struct("doc", "start") != F.col("first"))
     # chunks without words between them are one passage
-    order = W.partitionBy("doc").orderBy("start")
+    order = W.partitionBy("doc").orderBy("start", "stop")
     later = later.select("doc", "start", "stop", "word", "end_word").distinct()
-    new = F.coalesce((F.lag("end_word").over(order) != F.col("word")).cast("int"), F.lit(1))
+    new = F.coalesce((F.max("end_word").over(order.rowsBetween(W.unboundedPreceding, -1)) < F.col("word")).cast("int"), F.lit(1))
     runs = later.withColumn("new", new).withColumn("run", F.sum("new").over(order))
     n_words = (F.max("end_word") - F.min("word")).alias("n_words")
     passages = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), n_words)

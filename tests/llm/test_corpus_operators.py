@@ -158,6 +158,18 @@ def test_blank_lines_do_not_break_a_repeated_passage(spark):
     assert (found[2].text, found[2].words) == (f"{own[2]}\n\n\n{own[3]}", 90)
 
 
+def test_passages_of_short_lines_go_whatever_surrounds_them(spark):
+    rng = random.Random(22)
+    line = lambda: " ".join(f"{rng.choice(WORDS['en'])}{rng.randrange(10**6)}" for _ in range(6))
+    table, kept = [], {}
+    for i in range(0, 60, 2):
+        passage, own = [line() for _ in range(9)], [line() for _ in range(8)]
+        table += [(i, "\n".join(own[:2] + passage + own[2:4])), (i + 1, "\n".join(own[4:6] + passage + own[6:]))]
+        kept |= {i: table[-2][1], i + 1: "\n".join(own[4:])}
+    found = line_dedup.without_repeated_passages(spark.createDataFrame(table, "doc_id long, text string"), 40)
+    assert {r.doc_id: r.text for r in found.collect()} == kept
+
+
 def test_mix_keeps_every_source_within_a_block(docs, rows, nothing):
     units, blocks = {"a": 7, "b": 2, "c": 1}, {"a": 90, "b": 33, "c": 10}
     slots = sorted(
