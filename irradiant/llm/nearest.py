@@ -90,6 +90,7 @@ def _pairs(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     order = W.partitionBy("query_id").orderBy("score", "vec_id")
+    # a pair may be found on several curves
     return pairs.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
@@ -99,7 +100,8 @@ def nearest_neighbours(vectors: DataFrame, every: int, k: int = 10, key: str = "
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     Euclidean distance; ties go to the smaller key.  Vectors that are NULL,
     zero, not finite or of another length than most take no part, nor do rows
-    without a key.  Rows that repeat a key count as one.
+    without a key.  Rows that repeat a key count as one, with the smallest of
+    their vectors.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).dropna()
@@ -119,16 +121,21 @@ def nearest_neighbours(vectors: DataFrame, every: int, k: int = 10, key: str = "
         width = 8 * flat.std(axis=0) + 1e-12
         grids.append((flat.mean(axis=0) - width * rng.uniform(0.4, 0.6, axes), width))
 
+    def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(vectors_of(batch.column(1), dims)[0]))
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            usable, values = vectors_of(batch.column(1), dims)
-            kept = batch.filter(pa.array(usable))
+            values = vectors_of(batch.column(1), dims)[1]
             for curve, (plane, (low, width)) in enumerate(zip(planes, grids, strict=True)):
                 cells = np.clip((values @ plane - low) / width * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
                 place = hilbert_positions(cells, BITS)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), curve, np.int32)), pa.array(place), *kept.columns], ["curve", "place", "id", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), curve, np.int32)), pa.array(place), *batch.columns], ["curve", "place", "id", "vector"])
 
     kind = rows.schema["vector"].dataType.simpleString()
+    # copies of a row would take the places of other neighbours
+    rows = rows.mapInArrow(usable, rows.schema).groupBy("id").agg(F.min("vector").alias("vector"))
     placed = rows.mapInArrow(place, f"curve int, place long, id long, vector {kind}").repartitionByRange("curve", "place", "id")
     placed = stored(placed.sortWithinPartitions("curve", "place", "id"), "curves")
 
@@ -148,7 +155,7 @@ def nearest_neighbours(vectors: DataFrame, every: int, k: int = 10, key: str = "
     found = stored(_best(placed.mapInArrow(along, pair_schema), k), "curve-neighbours")
     reach = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("reach"))
     first = placed.filter("curve = 0")
-    queries = first.filter(F.col("id") % every == 0).dropDuplicates(["id"]).join(reach, "id", "left")
+    queries = first.filter(F.col("id") % every == 0).join(reach, "id", "left")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     queries = stored(queries.select("id", "vector", "reach", F.pmod(F.xxhash64("id"), F.lit(2 * blocks)).alias("block")), "queries")
     folder = run_folder(spark, "neighbours")

@@ -306,6 +306,13 @@ def test_nearest_equal_brute_force(spark):
     assert nearest.nearest_neighbours(df.limit(0), every=50).count() == 0
 
 
+def test_repeated_rows_do_not_displace_neighbours(spark):
+    table = [(i, [float(i), 1.0]) for i in range(40)] + [(1, [1.0, 1.0])] * 30 + [(2, [9.0, 9.0]), (2, [0.0, 0.0])]
+    df = spark.createDataFrame(table, "vec_id long, embedding array<float>")
+    found = nearest.nearest_neighbours(df, every=100, k=10).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, float(i)) for i in range(1, 11)]
+
+
 def test_curve_steps_to_a_neighbouring_cell():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     order = cells[np.argsort(nearest.hilbert_positions(cells, 3))]
