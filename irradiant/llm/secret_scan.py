@@ -55,25 +55,29 @@ def _compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0)
 
 
+def _texts(data: bytes) -> Iterator[str]:
+    """``data`` as text, whatever else it holds; with zero bytes also as UTF-16."""
+    yield data.decode("utf-8", "replace")
+    if b"\0" in data:
+        # one of the two starts fits ASCII characters of either byte order
+        yield data.decode("utf-16-le", "replace")
+        yield data[1:].decode("utf-16-le", "replace")
+
+
 def _readable(data: bytes) -> Iterator[str]:
-    """``data`` as text, decompressed first if it is compressed; nothing if it is no text."""
+    """``data`` as text, decompressed first if it is compressed."""
     if _compressed(data):
         unpacker, rest, tail = zlib.decompressobj(47), data, b""
         try:
             while not unpacker.eof and (fresh := unpacker.decompress(rest, STRETCH)):
                 # a compressed layer may hold another one
-                yield from _readable(fresh) if not tail and _compressed(fresh) else [(tail + fresh).decode("utf-8", "replace")]
+                yield from _readable(fresh) if not tail and _compressed(fresh) else _texts(tail + fresh)
                 rest, tail = unpacker.unconsumed_tail, (tail + fresh)[-OVERLAP:]
         except zlib.error:
             pass
         if tail:
             return
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.9 * len(text):
-        yield text
+    yield from _texts(data)
 
 
 def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:

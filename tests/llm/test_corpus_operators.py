@@ -207,6 +207,15 @@ def test_secrets_in_every_layer(docs, rows):
     assert secret_scan.secrets_in("x" * 1_000_000 + "%" + "y" * 1_000_000 + "\\") == []
 
 
+def test_secrets_in_layers_that_are_not_all_text():
+    secret = "password=abcdefgh12"  # made up, as is the data around it
+    noise = bytes(range(128, 256)) * 3
+    wrapped = [secret.encode("utf-16"), secret.encode("utf-16-be"), noise + secret.encode() + noise, noise + b"\0" + secret.encode("utf-16-le") + noise]
+    parts = ["name=Jos%E9&password%3Dabcdefgh12", *(base64.b64encode(w).decode() for w in wrapped), base64.b64encode(zlib.compress(wrapped[0])).decode()]
+    for part in parts:
+        assert secret_scan.secrets_in(f"a {part} z") == [(2, "assign", 2 + len(part), True)]
+
+
 def test_classifiers_on_held_out_rows(spark, docs):
     rng = random.Random(9)
     made = []
