@@ -12,7 +12,6 @@ a decoded part is reported at the encoded part's place in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,6 +32,9 @@ URL_PART = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 ESCAPED_PART = re.compile(r"(?<![^\s\\])[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 BASE64_PART = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Lines that hold nothing but base64, as MIME, PEM and the base64 command wrap it; the last one may be short.
+BASE64_LINES = re.compile(r"^[ \t]*[A-Za-z0-9+/_-]{16,}[ \t]*\r?\n(?:[ \t]*(?!--)[A-Za-z0-9+/_-]+={0,2}[ \t]*(?:\r?\n|\r?\Z))+", re.MULTILINE)
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # Characters of a decompressed part that are searched at once, and carried over to the next stretch.
 STRETCH, OVERLAP = 1 << 24, 1 << 12
 
@@ -80,32 +82,55 @@ def _readable(data: bytes) -> Iterator[str]:
     yield from _texts(data)
 
 
-def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and decoded text of each encoded part."""
+def _unbase64(text: str) -> bytes:
+    """The bytes that ``text`` stands for; a single character after the last group of four stands for none."""
+    body = text.rstrip("=").translate({45: 43, 95: 47})
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def wrapped_blocks(text: str) -> Iterator[list[re.Match]]:
+    """The lines of each base64 block: of one width, but for a shorter last one."""
+    for found in BASE64_LINES.finditer(text):
+        block: list[re.Match] = []
+        for line in BASE64_LINE.finditer(text, found.start(), found.end()):
+            width = len(block[0][0]) if block else 0
+            if block and (len(block[-1][0]) < width or len(line[0]) > width or block[-1][0].endswith("=")):
+                if len(block) > 1:
+                    yield block
+                block = []
+            block.append(line)
+        if len(block) > 1:
+            yield block
+
+
+def encoded_parts(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end and decoded text of each encoded part, and the text in which its secrets show already."""
     if "%" in text:
         for m in URL_PART.finditer(text):
             for plain in _readable(unquote_to_bytes(m[0])):
-                yield m.start(), m.end(), plain
+                yield m.start(), m.end(), plain, m[0]
     if "\\" in text:
         for m in ESCAPED_PART.finditer(text):
             plain = ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
             # two escapes may form one character
-            yield m.start(), m.end(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+            yield m.start(), m.end(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), m[0]
     for m in BASE64_PART.finditer(text):
-        body = m[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        for plain in _readable(data):
-            yield m.start(), m.end(), plain
+        for plain in _readable(_unbase64(m[0])):
+            yield m.start(), m.end(), plain, m[0]
+    for block in wrapped_blocks(text):
+        start, end = block[0].start(), block[-1].end()
+        # what a line holds by itself is reported at that line
+        lines = [plain for line in block if len(line[0]) >= 16 for plain in _readable(_unbase64(line[0]))]
+        for plain in _readable(_unbase64("".join(line[0] for line in block))):
+            yield start, end, plain, "\n".join([text[start:end], *lines])
 
 
 def secrets_in(text: str | None) -> list[tuple[int, str, int, bool]]:
     """Start, kind, end (code points) and whether it was decoded, of every secret, by start and order of kind."""
     text = text or ""
     found = {(start, kind, end): False for start, kind, end, _ in find(text)}
-    work, seen = [(start, end, plain, text[start:end]) for start, end, plain in encoded_parts(text)], set()
+    work, seen = list(encoded_parts(text)), set()
     while work:
         start, end, plain, source = work.pop()
         if (start, end, plain) in seen or plain == source:
@@ -114,7 +139,7 @@ def secrets_in(text: str | None) -> list[tuple[int, str, int, bool]]:
         for _, kind, _, match in find(plain):
             if match not in source:
                 found.setdefault((start, kind, end), True)
-        work += [(start, end, deeper, plain[a:b]) for a, b, deeper in encoded_parts(plain)]
+        work += [(start, end, deeper, shown) for _, _, deeper, shown in encoded_parts(plain)]
     return sorted(((s, k, e, d) for (s, k, e), d in found.items()), key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
 
 

@@ -216,6 +216,23 @@ def test_secrets_in_layers_that_are_not_all_text():
         assert secret_scan.secrets_in(f"a {part} z") == [(2, "assign", 2 + len(part), True)]
 
 
+def test_secrets_in_wrapped_base64():
+    rng = random.Random(5)
+    secret = "password=abcdefgh12"  # made up
+    fill = lambda n: "".join(rng.choices("klmn ,.", k=n))
+    # a secret across the first line's end, and one far behind the first line of compressed data
+    for data in (f"{fill(40)} {secret} {fill(200)}".encode(), zlib.compress(f"{fill(400)} {secret} {fill(200)}".encode())):
+        for width, end in itertools.product((64, 76), ("\n", "\r\n")):
+            code = base64.b64encode(data).decode()
+            block = end.join(code[i : i + width] for i in range(0, len(code), width))
+            text = f"Made up:{end}{end}{block}{end}{end}and so on"
+            start = text.index(block)
+            assert (start, "assign", start + len(block), True) in secret_scan.secrets_in(text)
+    # lines that are encoded one by one keep their own places
+    lines = [base64.b64encode(f"token: abcdefgh{i}".encode()).decode() for i in range(3)]
+    assert [s for s, *_ in secret_scan.secrets_in("\n".join(lines))] == [0, 25, 50]
+
+
 def test_classifiers_on_held_out_rows(spark, docs):
     rng = random.Random(9)
     made = []
