@@ -9,21 +9,30 @@ of its target at every slot.  The pattern repeats after ``total`` slots, so
 only one cycle is worked out; a block's slot follows from its number.
 
 When a source has run out, the others share its slots by their weights.
+
+Many sources are scheduled in groups of bounded size.  The slots of a group are
+in turn the blocks of one source among the groups, level by level, so that each
+level adds less than one block to a source's distance from its target.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from irradiant.llm.tables import stored
+
 # Documents numbered together in one task.
 NUMBERED_ROWS = 20_000
-# Sources with a weight of their own; the rest are mixed as one.
-MOST_SOURCES = 100
+# Sources, or groups of them, that are scheduled together.
+GROUP_SOURCES = 100
+# Stands for rows without a source or a weight.
 OTHER = "\x00other"
 
 
@@ -78,25 +87,57 @@ def tempered_units(sizes: dict[str, int], exponent: float = 0.5, total: int = 10
     return {s: max(1, round(total * p / sum(powers.values()))) for s, p in powers.items()}
 
 
+def _phases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phases of each group's sources."""
+    for batch in batches:
+        for group in batch.to_pylist():
+            units, blocks = (dict(zip(group["sources"], group[c], strict=True)) for c in ("units", "blocks"))
+            rows = [(p.source, group["parent"], p.block, p.until, p.slot, p.total, p.offsets) for p in schedule(units, blocks)]
+            kinds = pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())
+            names = ["_source", "_parent", "_from", "_until", "_slot", "_total", "_offsets"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+
+def _levels(spark: SparkSession, weights: dict[str, float], blocks: dict[str, int], exact: bool) -> Iterator[DataFrame]:
+    """Phase tables from the sources up to the last group, whose slots are those of the mix.
+
+    ``exact``: weights are whole units and taken as they are.
+    """
+    while blocks:
+        # neighbours by weight share a group, so that whole units fit all of them
+        order = sorted(blocks, key=lambda s: (-weights[s], s))
+        groups = {str(i // GROUP_SOURCES): order[i : i + GROUP_SOURCES] for i in range(0, len(order), GROUP_SOURCES)}
+        rows = []
+        for parent, own in groups.items():
+            units = {s: weights[s] for s in own}
+            rows.append((parent, own, list((units if exact else tempered_units(units, 1)).values()), [blocks[s] for s in own]))
+        table = spark.createDataFrame(rows, "parent string, sources array<string>, units array<long>, blocks array<long>")
+        schema = "_source string, _parent string, _from long, _until long, _slot long, _total long, _offsets array<int>"
+        table = stored(table.repartition(min(len(rows), 1000)).mapInArrow(_phases, schema), "mix-phases")
+        if len(groups) == 1:
+            yield F.broadcast(table)
+            return
+        yield table
+        weights = {parent: sum(weights[s] for s in own) for parent, own in groups.items()}
+        blocks = {parent: sum(blocks[s] for s in own) for parent, own in groups.items()}
+
+
 def mix_sources(docs: DataFrame, units: dict[str, int] | None = None, block: int = 32, key: str = "doc_id", source: str = "source") -> DataFrame:
     """All rows of ``docs`` in mixed order, with ``mix_slot`` and ``mix_position``.
 
     ``units``: target weight of each source; by default in proportion to the
-    square root of its documents.  Sources without a weight, small ones beyond
-    the ``MOST_SOURCES`` largest, and rows without a source are mixed as one
-    source with one unit, or as its size asks for by default.  Within a source
+    square root of its documents.  Sources without a weight and rows without
+    a source are mixed as one source with one unit; by default only the latter
+    are, as their number asks for.  Within a source
     the order is pseudo-random but the same in every run.  Columns of ``docs``
     named like the new ones are replaced.
     """
     docs = docs.drop("mix_slot", "mix_position")
-    sizes = docs.groupBy(F.col(source).cast("string").alias("source")).count()
-    known = {r["source"]: r["count"] for r in sizes.filter("source is not null").orderBy(F.desc("count"), "source").limit(MOST_SOURCES).collect()}
-    if units is not None:
-        known = {s: n for s, n in known.items() if s in units}
-    group = F.when(F.col(source).cast("string").isin(list(known)), F.col(source).cast("string")).otherwise(OTHER)
+    group = F.col(source).cast("string")
+    group = F.coalesce(group if units is None else F.when(group.isin(list(units)), group), F.lit(OTHER))
     order = F.xxhash64(F.lit(11), key, "text")
     rows = docs.select(group.alias("_group"), order.alias("_order"))
-    parts = max(1, -(-sum(r["count"] for r in sizes.agg(F.sum("count").alias("count")).collect() if r["count"]) // NUMBERED_ROWS))
+    parts = max(1, -(-docs.count() // NUMBERED_ROWS))
     part = F.shiftrightunsigned("_order", 33) % parts
     # each part's first number in its source
     counts = rows.withColumn("_part", part).groupBy("_group", "_part").count()
@@ -104,22 +145,20 @@ def mix_sources(docs: DataFrame, units: dict[str, int] | None = None, block: int
     before = W.partitionBy("_group").orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
     counts = counts.select("_group", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
 
-    weights = tempered_units(totals) if units is None else {s: units.get(s, 1) for s in totals}
-    phases = schedule(weights, {s: -(-n // block) for s, n in totals.items()})
-    table = docs.sparkSession.createDataFrame(
-        [(p.source, p.block, p.until, p.slot, p.total, p.offsets) for p in phases],
-        "_group string, _from long, _until long, _slot long, _total long, _offsets array<int>",
-    )
+    weights = {s: n**0.5 if units is None else units.get(s, 1) for s, n in totals.items()}
+    blocks = {s: -(-n // block) for s, n in totals.items()}
     numbered = docs.withColumns({"_group": group, "_order": order}).withColumn("_part", part)
     within = W.partitionBy("_group", "_part").orderBy("_order", key)
     numbered = numbered.withColumn("_row", F.row_number().over(within) - 1).join(counts, ["_group", "_part"])
     numbered = numbered.withColumn("_row", F.col("_row") + F.col("_before")).withColumn("_block", F.floor(F.col("_row") / block))
-    # a phase table has at most MOST_SOURCES + 1 phases for each source
-    placed = numbered.join(F.broadcast(table), (numbered["_group"] == table["_group"]) & (F.col("_block") >= F.col("_from")) & (F.col("_block") < F.col("_until")))
-    step = F.col("_block") - F.col("_from")
-    slot = F.col("_slot") + F.floor(step / F.size("_offsets")) * F.col("_total") + F.get("_offsets", (step % F.size("_offsets")).cast("int"))
-    placed = placed.withColumn("mix_slot", slot).withColumn("mix_position", F.col("mix_slot") * block + F.col("_row") % block)
-    slots = sum(-(-n // block) for n in totals.values())
+    placed = numbered.withColumn("mix_slot", F.col("_block"))
+    for table in _levels(docs.sparkSession, weights, blocks, units is not None):
+        own = (F.col("_group") == F.col("_source")) & (F.col("mix_slot") >= F.col("_from")) & (F.col("mix_slot") < F.col("_until"))
+        step = F.col("mix_slot") - F.col("_from")
+        slot = F.col("_slot") + F.floor(step / F.size("_offsets")) * F.col("_total") + F.get("_offsets", (step % F.size("_offsets")).cast("int"))
+        placed = placed.join(table, own).select(*docs.columns, "_row", F.col("_parent").alias("_group"), slot.alias("mix_slot"))
+    placed = placed.withColumn("mix_position", F.col("mix_slot") * block + F.col("_row") % block)
+    slots = sum(blocks.values())
     files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = placed.select(*docs.columns, "mix_slot", "mix_position")
     return placed.repartitionById(files, F.floor(F.col("mix_slot") * files / max(1, slots)).cast("int")).sortWithinPartitions("mix_position")

@@ -188,6 +188,21 @@ def test_mix_keeps_every_source_within_a_block(docs, rows, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_keeps_the_weights_of_many_sources(spark):
+    units = {f"site{i}": 1 + i % 3 for i in range(250)}
+    table = spark.createDataFrame([(1000 * i + j, "", s) for i, (s, n) in enumerate(units.items()) for j in range(6 * n)], "doc_id long, text string, source string")
+    total = sum(units.values())
+    mixed, placed = mixing.mix_sources(table, units, block=1).orderBy("mix_position").collect(), Counter()
+    assert [r.mix_slot for r in mixed] == list(range(6 * total))
+    for r in mixed:
+        placed[r.source] += 1
+        assert all(abs(placed[s] - n * (r.mix_slot + 1) / total) < 2 for s, n in units.items())
+    # by default the weights are square roots of the sizes
+    placed = Counter(r.source for r in mixing.mix_sources(table, block=1).filter(F.col("mix_slot") < total).collect())
+    roots = sum(n**0.5 for n in units.values())
+    assert all(abs(placed[s] - total * n**0.5 / roots) < 2 for s, n in units.items())
+
+
 def test_secrets_in_every_layer(docs, rows):
     secret = "token: abcdefgh1234"  # made up
     packed = base64.b64encode(zlib.compress(secret.encode())).decode()
