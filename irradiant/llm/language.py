@@ -2,7 +2,7 @@
 
 Each language has a Bloom filter of its common n-grams.  The filters lie side
 by side, one bit of every slot for each language, so that two lookups return
-all languages whose filter holds an n-gram.  A text's hits are counted for
+all languages whose filter holds an n-gram, or two for every 64 languages.  A text's hits are counted for
 each language and corrected for the hits that the filter's filling gives by
 chance; the language with the largest corrected share of n-grams wins.
 """
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from irradiant.llm.text import PUNCTUATION, Texts, range_sums, text_blocks
 
 SLOTS = 1 << 20
+# Languages whose bits of a slot share a machine word.
+WORD = 64
 UNDETERMINED = "und"
 # An n-gram is common in a language from this share of the n-grams of its sample on.
 COMMON = 2e-5
@@ -39,7 +41,7 @@ def gram_slots(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``slots``: a bit for each language; ``chance``: each filter's share of false positives."""
+    """``slots``: a bit for each language, in rows of up to 64; ``chance``: each filter's share of false positives."""
 
     languages: list[str]
     slots: np.ndarray
@@ -48,11 +50,14 @@ class LanguageFilters:
     def shares(self, texts: Texts) -> np.ndarray:
         """Corrected share of each text's n-grams that each language holds; a row for each text."""
         one, two, used = gram_slots(texts)
-        found = np.where(used, self.slots[one] & self.slots[two], 0).astype(self.slots.dtype)
         total = np.maximum(range_sums(used, texts.bounds[:-1], texts.bounds[1:]), 1)
         out = np.empty((len(texts), len(self.languages)))
+        kind = self.slots.dtype.type
         for k, chance in enumerate(self.chance):
-            bit = (found >> self.slots.dtype.type(k)) & self.slots.dtype.type(1)
+            if k % WORD == 0:
+                row = self.slots[k // WORD]
+                found = np.where(used, row[one] & row[two], 0).astype(kind)
+            bit = (found >> kind(k % WORD)) & kind(1)
             out[:, k] = (range_sums(bit, texts.bounds[:-1], texts.bounds[1:]) / total - chance) / (1 - chance)
         return np.clip(out, 0, 1)
 
@@ -70,11 +75,12 @@ class LanguageFilters:
 
 
 def train_filters(sample: pa.Table) -> LanguageFilters:
-    """Filters from ``sample`` (``text``, ``label``: the language), for at most 64 languages."""
+    """Filters from ``sample`` (``text``, ``label``: the language)."""
     languages = sorted(set(sample["label"].to_pylist()))
     kind = np.dtype("u1") if len(languages) <= 8 else np.dtype("u8")
-    slots, chance = np.zeros(SLOTS, kind), np.zeros(len(languages))
+    slots, chance = np.zeros((-(-len(languages) // WORD), SLOTS), kind), np.zeros(len(languages))
     for k, language in enumerate(languages):
+        row, bit = slots[k // WORD], kind.type(k % WORD)
         rows = sample.filter(pc.equal(sample["label"], language)).combine_chunks()
         counts: dict[tuple[int, int], int] = {}
         pairs = []
@@ -85,8 +91,8 @@ def train_filters(sample: pa.Table) -> LanguageFilters:
         found, counts = np.unique(np.concatenate(pairs or [np.zeros(0, np.uint64)]), return_counts=True)
         common = found[counts >= max(1, COMMON * counts.sum())]
         for slot in (common >> np.uint64(32), common & np.uint64(0xFFFFFFFF)):
-            slots[slot.astype(np.int64)] |= kind.type(1 << k)
-        chance[k] = ((slots >> kind.type(k)) & kind.type(1)).mean() ** 2
+            row[slot.astype(np.int64)] |= kind.type(1) << bit
+        chance[k] = ((row >> bit) & kind.type(1)).mean() ** 2
     return LanguageFilters(languages, slots, chance)
 
 

@@ -283,6 +283,18 @@ def test_classifiers_on_held_out_rows(spark, docs):
     assert toxicity.without_toxic(docs, toxicity.train_field(empty)).count() == docs.count()
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(130):  # made-up languages of 30 words each
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)]
+        rows += [(10 * i + j, " ".join(rng.choices(words, k=60)), f"l{i:03}") for j in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language.train_filters(labelled_sample(table, table.filter("doc_id % 10 < 3"), "lang", 10))
+    found = language.identify(table, filters).join(table, "doc_id").filter("doc_id % 10 = 3")
+    assert found.filter("lang_pred = lang").count() == 130
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     rng = np.random.default_rng(2)
     import pyarrow as pa
