@@ -5,10 +5,15 @@ They apply the operators with production settings to whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from irradiant.llm import context_mixing, decontaminate, language, line_dedup, mixing, nearest, quality, secret_scan, simhash, toxicity
+from irradiant.llm import (
+    context_mixing, decontaminate, language, line_dedup, mixing, nearest, packing, periodic_runs, quality, secret_scan, simhash,
+    source_divergence, toxicity,
+)
 from irradiant.llm.samples import fold, labelled_sample
 from irradiant.sources.tables import table_path
 
@@ -18,6 +23,7 @@ QUALITY_SAMPLE, TOXICITY_SAMPLE, LANGUAGE_SAMPLE = 1500, 1500, 700
 PASSAGE_WORDS = 40
 SHINGLE_WORDS, FINGERPRINT_BITS = 3, 2
 WINDOW_WORDS = 10
+SEQUENCE_TOKENS = 2048
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,3 +113,29 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2048 tokens, with a checksum of its tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(_read(spark, tables_dir, "documents"), tokenizer, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the terms that set each source off."""
+    return source_divergence.divergence(_read(spark, tables_dir, "documents"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: how many, the longest, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.withColumn("longest", longest)
+    length, period = -F.col("longest.less"), F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"), "longest.period",
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
