@@ -27,8 +27,8 @@ from irradiant.llm.text import text_blocks
 
 BLOCK_BYTES = 1 << 23
 SHARE_UNITS = 1_000_000_000
-# Entries of the index that one task holds.
-INDEX_ENTRIES = 500_000
+# Entries of the index that one task holds: more where a language has many sources, as each task adds to every distance.
+INDEX_ENTRIES, MOST_ENTRIES = 50_000, 2_000_000
 # Everything in ASCII but letters.
 NO_LETTER = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
 
@@ -173,7 +173,9 @@ def divergence(docs: DataFrame, min_docs: int = 30, smoothing: int = 5, top_term
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     entries = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("entries"))
     groups = docs.select("lang", "source").distinct().join(entries, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
-    shards = (F.sum("entries").over(W.partitionBy("lang")) / INDEX_ENTRIES).cast("long") + 1
+    lang = W.partitionBy("lang")
+    held = F.greatest(F.lit(INDEX_ENTRIES), F.least(F.pow(F.count("*").over(lang), 2), F.lit(MOST_ENTRIES)))
+    shards = (F.sum("entries").over(lang) / held).cast("long") + 1
     groups = stored(groups.withColumn("shards", shards), "source-groups")
 
     shares = counts.join(groups.drop("entries"), ["lang", "source"])
