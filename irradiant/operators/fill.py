@@ -6,15 +6,15 @@ the reverse.  One window per group would put each group (a region, or a site
 holding a third of all rows) in a single task.  Instead the group's order is
 cut into nested blocks, for example region > site > day:
 
-1. inside each finest block a running window fills from the block itself;
-2. each block is reduced to its first and last known value per column;
-3. at every level a window over these small summaries carries the last value
+1. each block is reduced to its first and last known value per column, before
+   anything is shuffled;
+2. at every level a window over these small summaries carries the last value
    of earlier blocks (or the first of later ones) into the next block;
-4. the carried values are coalesced from the nearest level outwards and
-   joined back to the rows on the finest block key.
+3. each block gets its carried values as one more row in front, and a running
+   window over the block fills every gap.
 
-The rows of step 1 are stored, so that the input is read, shuffled and sorted
-once for both the summaries and the join.
+The columns that are filled are read twice, all others once, and the table
+itself is shuffled and sorted once.
 
 The result equals one window per group ordered by
 ``(level keys..., order...)``.
@@ -23,10 +23,13 @@ The result equals one window per group ordered by
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from irradiant.functions.time import day_bucket, hour_bucket
 from irradiant.operators.joins import materialize
 
 FORWARD = "forward_then_backward"
@@ -46,12 +49,7 @@ def segmented_fill(
     ``levels`` lists key columns from the group down to the finest block;
     ``order`` must make the order total inside a finest block (end it with a
     unique id).  ``fallback`` enables the second direction.  Non-NULL values
-    never change.  Rows whose group key is NULL form their own group; mask them
-    afterwards if they must stay unfilled.
-
-    Every step is a window or a hash aggregation: a block's head and tail
-    (its first and last known value in the fill direction) come from
-    whole-block window frames, so rows are sorted once.
+    never change, and rows whose group key is NULL stay as they are.
     """
     if direction not in (FORWARD, BACKWARD):
         raise ValueError(direction)
@@ -67,20 +65,16 @@ def segmented_fill(
     tag = {c: f"_v{i}" for i, c in enumerate(columns)}
     keys_at = [group + [k for lv in nested[: i + 1] for k in lv] for i in range(len(nested))]
     block_keys = keys_at[-1]
+    grouped = reduce(and_, [F.col(k).isNotNull() for k in group])
 
-    # 1. inside each finest block: running fill, and the block's head and tail
-    spec = Window.partitionBy(*block_keys).orderBy(*ordered(order))
-    running = spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    exprs = {}
-    for c in columns:
-        exprs[f"{tag[c]}_run"] = F.last(c, ignorenulls=True).over(running)
-        exprs[f"{tag[c]}_head"] = F.first(c, ignorenulls=True).over(whole)
-        exprs[f"{tag[c]}_tail"] = F.last(c, ignorenulls=True).over(whole)
-    rows = materialize(df.withColumns(exprs))
-    summary = rows.groupBy(*block_keys).agg(
-        *[F.first(f"{tag[c]}_{part}").alias(f"{tag[c]}_{part}") for c in columns for part in ("head", "tail")]
+    # 1. first and last known value of each finest block, in fill direction
+    known = {c: F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))) for c in columns}
+    first, last = (F.min, F.max) if forward else (F.max, F.min)
+    summary = df.where(grouped).groupBy(*block_keys).agg(
+        *[pick(known[c]).alias(f"{tag[c]}_{part}") for c in columns for pick, part in ((first, "head"), (last, "tail"))]
     )
+    values = [F.col(f"{tag[c]}_{part}.value").alias(f"{tag[c]}_{part}") for c in columns for part in ("head", "tail")]
+    summary = materialize(summary.select(*block_keys, *values))
 
     # 2. from the finest level up: carry the tail of earlier blocks, and summarise each parent
     carried = None
@@ -105,39 +99,36 @@ def segmented_fill(
     # summary now has one row per group: its head is the fallback for the other direction
     if fallback:
         carried = carried.join(summary.select(*group, *[f"{tag[c]}_head" for c in columns]), group, "left")
-    fills = {}
-    for c in columns:
-        parts = [F.col(f"{tag[c]}_c{d}") for d in range(len(nested) - 1, -1, -1)]
-        if fallback:
-            parts.append(F.col(f"{tag[c]}_head"))
-        fills[f"{tag[c]}_carry"] = F.coalesce(*parts)
-    carried = carried.select(*block_keys, *[v.alias(k) for k, v in fills.items()])
-
-    # 3. one join back on the finest block key
-    out = rows.join(carried, block_keys, "left")
-    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"{tag[c]}_run"), F.col(f"{tag[c]}_carry")) for c in columns})
-    helpers = [f"{tag[c]}_{p}" for c in columns for p in ("run", "head", "tail", "carry")]
-    return out.drop(*helpers)
-
-
-# Rows per finest block above which a site's blocks are cut by the hour
-# instead of by the day.
+    parts = [f"{{}}_c{d}" for d in range(len(nested) - 1, -1, -1)] + (["{}_head"] if fallback else [])
+    carried = carried.select(*block_keys, *[F.coalesce(*[p.format(tag[c]) for p in parts]).alias(c) for c in columns])
+
+    # 3. the carried values go in front of their block, and one window fills it
+    rows = df.withColumn("_row", F.lit(1)).unionByName(carried.withColumn("_row", F.lit(0)), allowMissingColumns=True)
+    running = Window.partitionBy(*block_keys).orderBy("_row", *ordered(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = rows.withColumns({c: F.when(grouped, F.last(c, ignorenulls=True).over(running)).otherwise(F.col(c)) for c in columns})
+    return filled.where("_row = 1").drop("_row")
+
+
+# Rows of a site that are filled together.  Sites with more are cut by the day, or by the hour where their days hold more.
 HOT_BLOCK_ROWS = 1_000_000
 
 
+def site_cut(rows: Column, days: Column, block_rows: int) -> Column:
+    """How a site's rows are cut for gap fills: 0 not at all, 1 by the day, 2 by the hour."""
+    return F.when(rows <= block_rows, 0).when(rows <= days * block_rows, 1).otherwise(2)
+
+
 def hot_sites(readings: DataFrame, site: str, time_col: str, block_rows: int = HOT_BLOCK_ROWS) -> DataFrame:
-    """``(site, _hot)``: sites whose average day holds more than ``block_rows`` rows.
+    """``(site, _cut)``: how each site's rows are cut for gap fills (see ``site_cut``).
 
     Partial aggregation keeps this cheap however skewed the sites are.
     """
-    per_site = readings.groupBy(site).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct(F.to_date(time_col)).alias("_days")
-    )
-    return per_site.select(site, (F.col("_n") > F.col("_days") * block_rows).alias("_hot"))
-
+    per_site = readings.groupBy(site).agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"))
+    days = F.datediff(F.to_date("_t1"), F.to_date("_t0")) + 1
+    return per_site.select(site, site_cut(F.col("_n"), days, block_rows).alias("_cut"))
 
-def block_start(time_col: str, hot: Column) -> Column:
-    """Start of a row's fill block: its hour for hot sites, its day otherwise."""
-    from irradiant.functions.time import day_bucket, hour_bucket
 
-    return F.when(hot, hour_bucket(time_col)).otherwise(day_bucket(time_col))
+def block_start(time_col: str, cut: Column) -> Column:
+    """Start of a row's fill block: its day or hour where the site is cut so, else the same for all rows."""
+    start = F.when(cut == 2, hour_bucket(time_col)).when(cut == 1, day_bucket(time_col))
+    return F.coalesce(start, F.lit("1970-01-01").cast("timestamp_ntz"))

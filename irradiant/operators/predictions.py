@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from irradiant.columns import LABEL, ROW_ID, SITE, TIME
 from irradiant.functions.missing import floor_at_zero, present
+from irradiant.operators.ranking import quantile_values
 
 
 def latest_predictions(preds: DataFrame) -> DataFrame:
@@ -74,3 +75,18 @@ def prediction_coverage(current: DataFrame, template: DataFrame) -> DataFrame:
         F.coalesce("n_predicted", F.lit(0)).cast("bigint").alias("n_predicted"),
         (F.lit(n_template) - F.coalesce("n_predicted", F.lit(0))).cast("bigint").alias("n_missing"),
     )
+
+
+def prediction_ranges(blend: DataFrame, labelled: DataFrame, forecast: DataFrame, tenths: int = 9) -> DataFrame:
+    """``(row_id, nins, lower, upper)`` for every row of ``forecast``: its blend and a range around it.
+
+    ``labelled`` rows with a blend and a label give the errors.  The range is as wide as the error that ``tenths`` tenths
+    of those in the same hour of day do not exceed, counted exactly.  ``blend`` is ``(row_id, nins)``; a row without one
+    has no range, nor has an hour without errors.  No lower end is below 0.
+    """
+    errors = labelled.where(present(LABEL)).select(ROW_ID, F.hour(TIME).alias("_hour"), F.col(LABEL).alias("_label"))
+    errors = errors.join(blend.where(F.col(LABEL).isNotNull()), ROW_ID).select("_hour", F.abs(F.col("_label") - F.col(LABEL)).alias("_width"))
+    widths = quantile_values(errors, ["_hour"], "_width", F.expr(f"({tenths} * n + 9) div 10"))
+    out = forecast.select(ROW_ID, F.hour(TIME).alias("_hour")).join(blend, ROW_ID, "left").join(F.broadcast(widths), "_hour", "left")
+    lower, upper = floor_at_zero(F.col(LABEL) - F.col("_width")), F.col(LABEL) + F.col("_width")
+    return out.select(ROW_ID, LABEL, lower.alias("lower"), upper.alias("upper"))

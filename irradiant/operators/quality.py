@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from irradiant.columns import COORDS, LABEL, ROW_ID, SITE, TIME
 from irradiant.functions.missing import present
 from irradiant.functions.time import epoch_seconds
+from irradiant.operators.joins import materialize
+from irradiant.operators.ranking import running_totals
 
 
 # Consecutive ids whose arrival order one task follows.
@@ -199,3 +201,31 @@ def compare_columns(train: DataFrame, test: DataFrame) -> DataFrame:
         F.max("train_rows").over(everywhere).cast("bigint").alias("train_rows"),
         F.max("test_rows").over(everywhere).cast("bigint").alias("test_rows"),
     )
+
+
+def distribution_drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each column's values in ``test`` are spread differently from those in ``train``.
+
+    ``drift`` is the largest difference, over all numbers, between the two tables' shares of values up to that number
+    (0: spread alike, 1: no overlap), and NULL where a table has no value.  ``train_missing`` and ``test_missing`` are
+    the shares of rows with NULL or NaN, which are left out of ``drift``.  Exchanging the tables changes no drift.
+    """
+
+    def counted(df: DataFrame, side: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(present(c), F.col(c)).alias("value")) for c in columns])
+        sides = [F.count(F.lit(1)).alias(side), F.lit(0).cast("long").alias("test" if side == "train" else "train")]
+        counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(*sides)
+        return counts.select("column_name", "value", "train", "test")
+
+    counts = counted(train, "train").unionByName(counted(test, "test")).groupBy("column_name", "value")
+    counts = materialize(counts.agg(F.sum("train").alias("train"), F.sum("test").alias("test")))
+    rows = counts.groupBy("column_name").agg(
+        *[F.sum(side).alias(f"{side}_rows") for side in ("train", "test")],
+        *[F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col(side))), F.lit(0)).alias(f"{side}_gaps") for side in ("train", "test")],
+    )
+    share = lambda side: F.col(side) / F.nullif(F.col(f"{side}_rows") - F.col(f"{side}_gaps"), F.lit(0))
+    through = running_totals(counts.where("value IS NOT NULL"), ["column_name"], "value", ["train", "test"]).join(rows, "column_name")
+    drift = through.groupBy("column_name").agg(F.max(F.abs(share("train") - share("test"))).alias("drift"))
+    names = train.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    missing = lambda side: F.try_divide(f"{side}_gaps", f"{side}_rows").alias(f"{side}_missing")
+    return names.join(rows, "column_name", "left").join(drift, "column_name", "left").select("column_name", missing("train"), missing("test"), "drift")

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from irradiant.columns import CLUSTER, COORDS, ROW_ID, SITE, TIME
 from irradiant.functions.spatial import Centroid, nearest_centroid
 from irradiant.functions.time import hour_bucket
+from irradiant.operators.fill import HOT_BLOCK_ROWS, site_cut
 from irradiant.operators.joins import attach
 
-# Rows per site-day above which a site counts as hot for gap fills.
-HOT_BLOCK_ROWS = 1_000_000
-
 
 def require_coordinates(df: DataFrame) -> None:
     missing = [c for c in COORDS if c not in df.columns]
@@ -55,11 +53,11 @@ def site_clusters(readings: DataFrame, cents: Sequence[Centroid]) -> DataFrame:
 
 
 def site_table(readings: DataFrame, cents: Sequence[Centroid], hot_block_rows: int = HOT_BLOCK_ROWS) -> DataFrame:
-    """``(pv_id, cluster, _hot)`` for every site, from one partial aggregation over ``readings``.
+    """``(pv_id, cluster, _cut)`` for every site, from one partial aggregation over ``readings``.
 
     ``cluster`` is the nearest centroid of the site's earliest located reading
-    (NULL for unlocated sites).  ``_hot`` flags sites whose average day holds
-    more than ``hot_block_rows`` rows; their gap fills are cut by the hour.
+    (NULL for unlocated sites).  ``_cut`` tells how the site's rows are cut
+    for gap fills, so that no block holds many more than ``hot_block_rows``.
     """
     require_coordinates(readings)
     x, y = COORDS
@@ -72,7 +70,7 @@ def site_table(readings: DataFrame, cents: Sequence[Centroid], hot_block_rows: i
     )
     best = nearest_centroid(F.col("_loc")[x], F.col("_loc")[y], cents)
     days = F.datediff(F.to_date("_t1"), F.to_date("_t0")) + 1
-    return stats.select(SITE, best["cluster"].alias(CLUSTER), (F.col("_n") > days * hot_block_rows).alias("_hot"))
+    return stats.select(SITE, best["cluster"].alias(CLUSTER), site_cut(F.col("_n"), days, hot_block_rows).alias("_cut"))
 
 
 def with_site_cluster(readings: DataFrame, sites: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def with_site_cluster(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def reading_clusters(readings: DataFrame, cents: Sequence[Centroid]) -> DataFrame:
-    """Readings with their site's cluster, hot-site flag ``_hot`` and hour bucket."""
+    """Readings with their site's cluster, its ``_cut`` for gap fills and hour bucket."""
     return attach(readings, site_table(readings, cents), SITE, "left").withColumn("hour", hour_bucket())
 
 

@@ -290,3 +290,33 @@ def test_region_means_support_counts_rows(spark, odd):
     membership = {r["cluster"]: r["n_rows"] for r in regions.cluster_membership(spark, odd).collect()}
     totals = {r["cluster"]: r["n"] for r in support.groupBy("cluster").agg(F.sum("n_rows").alias("n")).collect()}
     assert totals == {c: n for c, n in membership.items() if c is not None and n > 0}
+
+
+def test_drift_equals_largest_gap_of_sorted_samples(spark):
+    rng = np.random.default_rng(7)
+    a = pd.DataFrame({"x": np.r_[rng.normal(size=3000), np.nan], "y": np.repeat([0.0, 5.0, np.inf], [2000, 1000, 1])})
+    b = pd.DataFrame({"x": rng.normal(0.3, 1.2, 2000), "y": rng.integers(0, 9, 2000).astype(float)})
+    found = {r.column_name: r for r in quality.distribution_drift(spark.createDataFrame(a), spark.createDataFrame(b), ["x", "y"]).collect()}
+    for c in ("x", "y"):
+        one, two = np.sort(a[c].dropna()), np.sort(b[c])
+        at = np.r_[one, two]
+        gap = np.abs(np.searchsorted(one, at, "right") / len(one) - np.searchsorted(two, at, "right") / len(two)).max()
+        assert found[c].drift == pytest.approx(gap, abs=1e-12)
+    assert (found["x"].train_missing, found["x"].test_missing) == (1 / 3001, 0)
+    empty = spark.createDataFrame(b).where("x > 99")
+    assert quality.distribution_drift(empty, spark.createDataFrame(b), ["x"]).collect()[0]["drift"] is None
+
+
+def test_quantiles_of_many_groups_equal_sorting(spark):
+    rng = np.random.default_rng(8)
+    data = pd.DataFrame({"g": rng.integers(0, 5, 4000), "v": np.where(rng.random(4000) < 0.4, 0.0, rng.exponential(size=4000))})
+    found = ranking.quantile_values(spark.createDataFrame(data), ["g"], "v", F.expr("(9 * n + 9) div 10")).collect()
+    expected = {g: np.sort(v)[-(-9 * len(v) // 10) - 1] for g, v in data.groupby("g")["v"]}
+    assert {r.g: r.v for r in found} == expected and len(found) == 5
+
+
+def test_fill_report_warns_of_lost_readings(spark, sf0001, caplog):
+    report = fills.region_fill_report(spark, sf0001).toPandas()
+    assert report["n_lost"].sum() > 0
+    assert f"{report['n_lost'].sum()} readings" in caplog.text
+    assert (report["n_gaps"] == report["n_own"] + report["n_borrowed"] + report["n_left"]).all()
