@@ -46,7 +46,8 @@ def segmented_fill(
 ) -> DataFrame:
     """Fill NULLs of ``columns`` in the order ``(levels[1:] keys..., order...)`` within each ``levels[0]`` group.
 
-    ``levels`` lists key columns from the group down to the finest block;
+    ``levels`` lists key columns from the group down to the finest block; with
+    the group alone, each group is filled in one task.
     ``order`` must make the order total inside a finest block (end it with a
     unique id).  ``fallback`` enables the second direction.  Non-NULL values
     never change, and rows whose group key is NULL stay as they are.
@@ -56,16 +57,21 @@ def segmented_fill(
     forward = direction == FORWARD
     group = list(levels[0])
     nested = [list(lv) for lv in levels[1:]]
-    if not nested:
-        raise ValueError("give at least one block level below the group")
 
     def ordered(cols):
         return [F.col(k).asc() if forward else F.col(k).desc() for k in cols]
 
+    grouped = reduce(and_, [F.col(k).isNotNull() for k in group])
+    if not nested:
+        whole = Window.partitionBy(*group).orderBy(*ordered(order))
+        ends = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        running = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        fill = lambda c: F.coalesce(F.last(c, ignorenulls=True).over(running), F.first(c, ignorenulls=True).over(ends) if fallback else F.lit(None))
+        return df.withColumns({c: F.when(grouped, fill(c)).otherwise(F.col(c)) for c in columns})
+
     tag = {c: f"_v{i}" for i, c in enumerate(columns)}
     keys_at = [group + [k for lv in nested[: i + 1] for k in lv] for i in range(len(nested))]
     block_keys = keys_at[-1]
-    grouped = reduce(and_, [F.col(k).isNotNull() for k in group])
 
     # 1. first and last known value of each finest block, in fill direction
     known = {c: F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))) for c in columns}

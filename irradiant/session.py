@@ -57,3 +57,9 @@ def lasting_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder for one run of job ``name`` under the shared root; Spark's writers create it."""
     return f"{checkpoint_root(spark)}/runs/{name}/{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished table is at ``path``, on any file system that Spark knows."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)

@@ -186,15 +186,12 @@ def score_stream(spark: SparkSession, source_dir: str, model_dir: str, regions,
 
 def stream_score_readings(spark: SparkSession, tables_dir: str, rounds: int | None = None) -> DataFrame:
     """Train and save the models, then score forecast readings arriving as a stream."""
-    from irradiant.models import gbt
+    from irradiant.models import boosting
     from irradiant.plans import training
 
     prep = training.cached_split_features(spark, tables_dir)
     folder = run_folder(spark, "stream_score")
-    for preset in (gbt.SQUARED, gbt.COMPACT, gbt.ABSOLUTE):
-        model = gbt.train_gbt(
-            prep.train, prep.matrix.names, prep.matrix.categorical, gbt.with_rounds(preset, rounds)
-        )
-        training.save_model(spark, model, f"{folder}/models", prep.matrix)
+    for growth in boosting.MODELS:
+        training.fit_and_predict(prep, growth.shortened(rounds), f"{folder}/models")
     score_stream(spark, tables_dir, f"{folder}/models", prep.regions, f"{folder}/scores", f"{folder}/checkpoint")
     return read_batches(spark, f"{folder}/scores").drop("batch")

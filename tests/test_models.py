@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import math
-import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from irradiant.functions import solar, weather
-from irradiant.models import gbt
+from irradiant.models import boosting
 from irradiant.models.kmeans import assign_and_refit, fit_site_kmeans
 from irradiant.operators import sites
-from irradiant.plans import regions
+from irradiant.plans import regions, scoring, training
 from irradiant.sources import tables
 
 
@@ -57,32 +56,42 @@ def learnable(spark, sf0001):
 FEATURES = ["solar_altitude", "solar_azimuth", "cloud_cover_mean", "humidity", "temp_a", "cluster"]
 
 
-@pytest.mark.parametrize("preset", [gbt.SQUARED, gbt.COMPACT, gbt.ABSOLUTE], ids=lambda p: p.name)
-def test_boosted_trees_beat_the_median(spark, learnable, preset):
+@pytest.mark.parametrize("growth, rounds", [(boosting.SQUARED, 40), (boosting.COMPACT, 40), (boosting.ABSOLUTE, 5)], ids=lambda g: getattr(g, "name", ""))
+def test_boosted_trees_beat_the_median(spark, learnable, growth, rounds, tmp_path):
     train, test = learnable.randomSplit([0.8, 0.2], seed=1)
-    model = gbt.train_gbt(train, FEATURES, ["cluster"], gbt.with_rounds(preset, 5))
+    model = boosting.train(train, FEATURES, ["cluster"], growth.shortened(rounds), str(tmp_path / "m"))
     pred = model.predict(test).select("label", "prediction").toPandas()
     median = np.median(train.select("label").toPandas()["label"])
     assert (pred["prediction"] >= 0).all()
     assert np.mean(np.abs(pred.label - pred.prediction)) < 0.5 * np.mean(np.abs(pred.label - median))
 
 
-def test_save_load_and_rounds(spark, learnable):
-    model = gbt.train_gbt(learnable, FEATURES, ["cluster"], gbt.with_rounds(gbt.COMPACT, 4))
-    folder = tempfile.mkdtemp(prefix="irradiant-model-")
-    model.save(folder)
-    again = gbt.TrainedModel.load(folder)
+def test_loaded_model_predicts_the_same(spark, learnable, tmp_path):
+    model = boosting.train(learnable, FEATURES, ["cluster"], boosting.COMPACT.shortened(4), str(tmp_path / "m"))
+    again = boosting.load(spark, str(tmp_path / "m"))
     a = model.predict(learnable).select("row_id", "prediction").orderBy("row_id").collect()
     b = again.predict(learnable).select("row_id", "prediction").orderBy("row_id").collect()
     assert a == b
-    per_round = gbt.per_round_predictions(model, learnable, 4).select("row_id", "_cum_4").orderBy("row_id").collect()
-    raw = [max(r[1], 0.0) for r in per_round]
-    assert all(math.isclose(x, y[1], abs_tol=1e-6) for x, y in zip(raw, a))
-    imp = gbt.feature_importance(model)
-    assert math.isclose(sum(v for _, v in imp), 1.0) and all(v >= 0 for _, v in imp)
-
-
-def test_log_target_predictions_are_finite(spark, learnable):
-    model = gbt.train_gbt(learnable, FEATURES, ["cluster"], gbt.with_rounds(gbt.SQUARED, 3), log_target=True)
-    pred = model.predict(learnable).select("prediction").toPandas()["prediction"]
-    assert np.isfinite(pred).all() and (pred >= 0).all()
+    shares = [v for _, v in model.importance()]
+    assert math.isclose(sum(shares), 1.0) and all(v >= 0 for v in shares)
+
+
+def test_log_target_predictions_are_on_the_label_scale(spark, learnable, tmp_path):
+    growth = boosting.SQUARED.shortened(60, log_target=True)
+    model = boosting.train(learnable, FEATURES, ["cluster"], growth, str(tmp_path / "m"))
+    pred = model.predict(learnable).select("label", "prediction").toPandas()
+    assert np.isfinite(pred["prediction"]).all() and (pred["prediction"] >= 0).all()
+    assert pred["prediction"].median() == pytest.approx(pred["label"].median(), rel=0.3, abs=5)
+
+
+def test_saved_models_score_all_forecast_readings(spark, sf0001, monkeypatch):
+    with pytest.raises(FileNotFoundError):
+        scoring.batch_score(spark, sf0001)
+    monkeypatch.setattr(boosting, "COMPACT", boosting.COMPACT.shortened(20))
+    preds = training.train_gbt_compact(spark, sf0001).toPandas()
+    assert preds["prediction"].ge(0).all() and len(preds) > 0
+    once, twice = (sorted(scoring.batch_score(spark, sf0001).collect()) for _ in range(2))
+    assert once == twice and {r.model for r in once} == {"gbt_compact"}
+    assert len(once) == tables.forecast_readings(spark, sf0001).count()
+    ranks = training.feature_importance(spark, sf0001).collect()
+    assert sum(r.importance for r in ranks) == pytest.approx(1) and [r["rank"] for r in ranks] == list(range(1, len(ranks) + 1))
