@@ -59,7 +59,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{name}/{uuid.uuid4().hex}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a finished table is at ``path``, on any file system that Spark knows."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+def exists(spark: SparkSession, path: str, part: str = "_SUCCESS") -> bool:
+    """Whether ``part`` is in the folder ``path``, by default the mark of a finished table, on any file system that Spark knows."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, part)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)

@@ -77,3 +77,17 @@ def test_feature_list_and_alignment(spark, sf001):
     aligned = readings.align_to_model(spark, sf001)
     assert aligned.columns == ["row_id"] + names
     assert aligned.count() == tables.read_table(spark, sf001, "pv_test_readings").count()
+
+
+def test_feature_cache_survives_a_stopped_build(spark, tmp_path):
+    good = lambda: spark.range(3)
+    stopped = lambda: spark.range(3).select(F.raise_error(F.lit("stopped")).alias("id"))
+    folder = str(tmp_path / "cache")
+    assert not features.cached_table(spark, folder, "a", good)[1]
+    with pytest.raises(Exception, match="stopped"):
+        features.cached_table(spark, folder, "b", stopped)
+    table, reused = features.cached_table(spark, folder, "a", good)
+    assert reused and table.count() == 3
+    table, reused = features.cached_table(spark, folder, "b", good)
+    assert not reused and table.count() == 3
+    assert features.cached_table(spark, folder, "b", stopped)[1]
