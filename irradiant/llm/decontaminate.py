@@ -119,6 +119,6 @@ def contamination(docs: DataFrame, items: DataFrame, window: int, key: str = "do
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int, key: str = "doc_id", item_key: str = "item_id") -> DataFrame:
-    """The rows of ``docs`` in which no window of an item occurs, all columns unchanged."""
+    """The rows of ``docs`` in which no window of an item occurs, all columns unchanged.  NULL texts have no words and stay."""
     found = stored(window_hits(docs, items, window, key, item_key).select("doc").distinct(), "contaminated")
     return docs.join(found, document(key) == found["doc"], "left_anti").select(docs.columns)

@@ -31,8 +31,8 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely each document is of good quality, learned from two thirds of the labelled ones."""
-    docs, labels = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels")
+    """How likely each document is of good quality (1, not 0), learned from two thirds of those labelled so."""
+    docs, labels = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels").filter("quality IN (0, 1)")
     sample = labelled_sample(docs, labels.filter(fold("doc_id", 3) != 1), "quality", QUALITY_SAMPLE)
     scores = quality.classify(docs, quality.train_classifier(sample, [0, 1]), 1)
     return _judged(scores, 3, 1)

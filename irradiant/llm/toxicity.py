@@ -194,7 +194,7 @@ def toxic_scores(docs: DataFrame, field: ChainField, key: str = "doc_id") -> Dat
 
 
 def without_toxic(docs: DataFrame, field: ChainField, most: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``most``, all columns unchanged."""
+    """The rows of ``docs`` that score below ``most``, all columns unchanged.  NULL texts and texts without words score 0 and stay."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from irradiant.llm import packing, periodic_runs, queries, source_divergence
@@ -141,3 +142,12 @@ def test_small_tables_through_the_jobs(spark, sf0001, odd):
         con.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
         expected = con.execute(source_divergence.SOURCE_DIVERGENCE_SQL).fetchall()
         assert sorted(map(tuple, queries.audit_sources(spark, folder).collect())) == sorted(expected)
+
+
+def test_quality_labels_beyond_good_and_poor_are_left_out(spark, sf0001, tmp_path):
+    documents, labels = (spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")) for name in ("documents", "labels"))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    odd = labels.withColumn("quality", F.when(F.col("doc_id") % 7 == 0, 2).otherwise(F.col("quality")).cast("int"))
+    odd.write.parquet(str(tmp_path / "labels.parquet"))
+    scores = queries.score_quality(spark, str(tmp_path)).collect()
+    assert len(scores) == documents.count() and all(0 <= r.score <= 1 for r in scores)
