@@ -170,6 +170,48 @@ def test_passages_of_short_lines_go_whatever_surrounds_them(spark):
     assert {r.doc_id: r.text for r in found.collect()} == kept
 
 
+def test_repeated_passages_match_brute_force(spark):
+    """Every stretch of lines with enough words goes if it has an earlier place that it does not overlap."""
+    rng = random.Random(31)
+    pool = [" ".join(rng.choice(WORDS["en"]) + str(i) for _ in range(rng.choice([1, 2, 4, 7, 15]))) for i in range(40)]
+    texts = []
+    for _ in range(60):
+        start, lines = rng.randrange(30), rng.choices([*pool, "", " "], k=rng.randint(0, 6))
+        lines += pool[start : start + rng.randint(2, 10)] + rng.choices(pool, k=rng.randint(0, 4))
+        texts.append("\n".join(lines))
+    texts += ["\n".join([pool[3]] * 60), texts[5], ""]
+
+    first: dict[tuple, tuple] = {}
+    expected = {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        full = [n for n, line in enumerate(lines) if line.split()]
+        gone = set()
+        for a in range(len(full)):
+            for b in range(a + 1, len(full) + 1):
+                passage = tuple(lines[n] for n in full[a:b])
+                if sum(len(line.split()) for line in passage) >= 20:
+                    doc, stop = first.setdefault(passage, (i, b))
+                    if doc != i or stop <= a:
+                        gone.update(range(full[a], full[b - 1] + 1))
+        # blank lines between removed ones go as well
+        for a, b in itertools.pairwise(full):
+            if a in gone and b in gone:
+                gone.update(range(a, b))
+        expected[i] = "\n".join(line for n, line in enumerate(lines) if n not in gone), sum(len(lines[n].split()) for n in gone)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.words) for r in line_dedup.without_repeated_passages(table, 20, removed="words").collect()}
+    assert found == expected
+    assert sum(words for _, words in expected.values()) > 500
+
+
+def test_lines_that_repeat_apart_are_no_passage(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(25)) for name in "ab")
+    table = spark.createDataFrame([(1, a), (2, b), (3, f"{a}\n{b}"), (4, f"{a}\n{b}")], "doc_id long, text string")
+    found = line_dedup.without_repeated_passages(table, 40)
+    assert {r.doc_id: r.text for r in found.collect()} == {1: a, 2: b, 3: f"{a}\n{b}", 4: ""}
+
+
 def test_mix_keeps_every_source_within_a_block(docs, rows, nothing):
     units, blocks = {"a": 7, "b": 2, "c": 1}, {"a": 90, "b": 33, "c": 10}
     slots = sorted(
