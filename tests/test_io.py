@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from irradiant.columns import READINGS_SCHEMA
 from irradiant.plans import features, readings
 from irradiant.sources import ingest, tables
+from irradiant.sources.deliveries import load_delivery, write_delivery
 from irradiant.sources.sinks import prediction_table, read_csv, write_table
 
 
@@ -91,3 +92,24 @@ def test_feature_cache_survives_a_stopped_build(spark, tmp_path):
     table, reused = features.cached_table(spark, folder, "b", good)
     assert not reused and table.count() == 3
     assert features.cached_table(spark, folder, "b", stopped)[1]
+
+
+def test_delivery_keeps_every_character(spark, tmp_path):
+    texts = ["", None, " a ", 'say "x", y', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", '"', "#x", "é,ü"]
+    values = [0.1 + 0.2, None, float("nan"), 1e-300, -0.0, float("inf"), 5e-324, 1.7976931348623157e308, 3.0, 1 / 3, 7.0]
+    rows = list(zip(range(len(texts)), texts, values, strict=True))
+    table = spark.createDataFrame(rows, "id long, name string, value double").repartition(2)
+    got = load_delivery(spark, write_delivery(table, f"{tmp_path}/csv"), table.schema, f"{tmp_path}/out")
+    expected = [(i, t, None if v != v else v) for i, t, v in rows if v is not None] + [(1, None, None)]
+    assert sorted(map(tuple, got.loaded.collect())) == sorted(expected)
+    assert tuple(got.report.first()) == (len(rows), 0)
+
+
+def test_malformed_records_are_set_aside_as_delivered(spark, tmp_path):
+    # made up, with faults on purpose
+    bad = ["2,b", "3,c,1.0,4", "4,d,many", "x,e,1.0", '5,"two\nlines",wrong']
+    (tmp_path / "in.csv").write_text("\n".join(["id,name,value", "1,a,1.5", *bad, '6,"f\ng",', ""]))
+    got = load_delivery(spark, f"{tmp_path}/in.csv", spark.createDataFrame([], "id long, name string, value double").schema, f"{tmp_path}/out")
+    assert sorted(map(tuple, got.loaded.collect())) == [(1, "a", 1.5), (6, "f\ng", None)]
+    assert sorted(r.record.rstrip("\n") for r in got.set_aside.collect()) == sorted(bad)
+    assert tuple(got.report.first()) == (2, 5)
