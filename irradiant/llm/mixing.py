@@ -30,6 +30,8 @@ from irradiant.llm.tables import stored
 
 # Documents numbered together in one task.
 NUMBERED_ROWS = 20_000
+# Documents in one partition of the result, at most about so many.
+RESULT_ROWS = 200_000
 # Sources, or groups of them, that are scheduled together.
 GROUP_SOURCES = 100
 # Stands for rows without a source or a weight.
@@ -135,30 +137,30 @@ def mix_sources(docs: DataFrame, units: dict[str, int] | None = None, block: int
     docs = docs.drop("mix_slot", "mix_position")
     group = F.col(source).cast("string")
     group = F.coalesce(group if units is None else F.when(group.isin(list(units)), group), F.lit(OTHER))
-    order = F.xxhash64(F.lit(11), key, "text")
-    rows = docs.select(group.alias("_group"), order.alias("_order"))
-    parts = max(1, -(-docs.count() // NUMBERED_ROWS))
-    part = F.shiftrightunsigned("_order", 33) % parts
+    # the columns of docs stay in one struct, apart from those that are worked with
+    rows = docs.select(group.alias("_group"), F.xxhash64(F.lit(11), key, "text").alias("_order"), F.struct(*docs.columns).alias("_doc"))
+    n = docs.count()
+    parts = max(1, -(-n // NUMBERED_ROWS))
+    rows = rows.withColumn("_part", F.shiftrightunsigned("_order", 33) % parts)
     # each part's first number in its source
-    counts = rows.withColumn("_part", part).groupBy("_group", "_part").count()
+    counts = rows.groupBy("_group", "_part").count()
     totals = {r["_group"]: r["total"] for r in counts.groupBy("_group").agg(F.sum("count").alias("total")).collect()}
     before = W.partitionBy("_group").orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
     counts = counts.select("_group", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
 
     weights = {s: n**0.5 if units is None else units.get(s, 1) for s, n in totals.items()}
     blocks = {s: -(-n // block) for s, n in totals.items()}
-    numbered = docs.withColumns({"_group": group, "_order": order}).withColumn("_part", part)
-    within = W.partitionBy("_group", "_part").orderBy("_order", key)
-    numbered = numbered.withColumn("_row", F.row_number().over(within) - 1).join(counts, ["_group", "_part"])
-    numbered = numbered.withColumn("_row", F.col("_row") + F.col("_before")).withColumn("_block", F.floor(F.col("_row") / block))
-    placed = numbered.withColumn("mix_slot", F.col("_block"))
+    within = W.partitionBy("_group", "_part").orderBy("_order", F.col("_doc")[key])
+    numbered = rows.withColumn("_row", F.row_number().over(within) - 1).join(counts, ["_group", "_part"])
+    placed = numbered.withColumn("_row", F.col("_row") + F.col("_before")).withColumn("_at", F.floor(F.col("_row") / block))
     for table in _levels(docs.sparkSession, weights, blocks, units is not None):
-        own = (F.col("_group") == F.col("_source")) & (F.col("mix_slot") >= F.col("_from")) & (F.col("mix_slot") < F.col("_until"))
-        step = F.col("mix_slot") - F.col("_from")
+        own = (F.col("_group") == F.col("_source")) & (F.col("_at") >= F.col("_from")) & (F.col("_at") < F.col("_until"))
+        step = F.col("_at") - F.col("_from")
         slot = F.col("_slot") + F.floor(step / F.size("_offsets")) * F.col("_total") + F.get("_offsets", (step % F.size("_offsets")).cast("int"))
-        placed = placed.join(table, own).select(*docs.columns, "_row", F.col("_parent").alias("_group"), slot.alias("mix_slot"))
-    placed = placed.withColumn("mix_position", F.col("mix_slot") * block + F.col("_row") % block)
-    slots = sum(blocks.values())
-    files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = placed.select(*docs.columns, "mix_slot", "mix_position")
-    return placed.repartitionById(files, F.floor(F.col("mix_slot") * files / max(1, slots)).cast("int")).sortWithinPartitions("mix_position")
+        placed = placed.join(table, own).select("_doc", "_row", F.col("_parent").alias("_group"), slot.alias("_at"))
+    placed = placed.select(F.col("_at").alias("_slot"), (F.col("_at") * block + F.col("_row") % block).alias("_position"), "_doc")
+    # each partition is a stretch of the mix, and large tables have more of them
+    files = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // RESULT_ROWS))
+    target = F.floor(F.col("_slot") * files / max(1, sum(blocks.values()))).cast("int")
+    placed = placed.repartitionById(files, target).sortWithinPartitions("_position")
+    return placed.select(*(F.col("_doc")[c].alias(c) for c in docs.columns), F.col("_slot").alias("mix_slot"), F.col("_position").alias("mix_position"))

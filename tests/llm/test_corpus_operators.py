@@ -245,6 +245,15 @@ def test_mix_keeps_the_weights_of_many_sources(spark):
     assert all(abs(placed[s] - total * n**0.5 / roots) < 2 for s, n in units.items())
 
 
+def test_mix_leaves_columns_named_like_its_own_alone(spark):
+    names = ["_part", "_row", "_group", "_source", "_before", "_slot", "_doc", "_at", "_order", "_position"]
+    rows = [(i, f"text {i}", f"s{i % 3}", *(f"{n}{i}" for n in names)) for i in range(50)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = mixing.mix_sources(table, block=4)
+    assert mixed.columns == [*table.columns, "mix_slot", "mix_position"]
+    assert sorted(tuple(r)[:-2] for r in mixed.collect()) == rows
+
+
 def test_secrets_in_every_layer(docs, rows):
     secret = "token: abcdefgh1234"  # made up
     packed = base64.b64encode(zlib.compress(secret.encode())).decode()
