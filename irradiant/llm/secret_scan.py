@@ -12,6 +12,9 @@ a decoded part is reported at the encoded part's place in the original text.
 from __future__ import annotations
 
 import base64
+import bz2
+import hashlib
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -35,8 +38,8 @@ BASE64_PART = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # Lines that hold nothing but base64, as MIME, PEM and the base64 command wrap it; the last one may be short.
 BASE64_LINES = re.compile(r"^[ \t]*[A-Za-z0-9+/_-]{16,}[ \t]*\r?\n(?:[ \t]*(?!--)[A-Za-z0-9+/_-]+={0,2}[ \t]*(?:\r?\n|\r?\Z))+", re.MULTILINE)
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-# Characters of a decompressed part that are searched at once, and carried over to the next stretch.
-STRETCH, OVERLAP = 1 << 24, 1 << 12
+# Bytes of a decompressed part that are searched at once, and those at its end in which a line end is looked for.
+STRETCH, OVERLAP = 1 << 22, 1 << 12
 
 
 def find(text: str) -> Iterator[tuple[int, str, int, str]]:
@@ -52,9 +55,44 @@ def find(text: str) -> Iterator[tuple[int, str, int, str]]:
         yield m.start(), "hex", m.end(), m[0]
 
 
-def _compressed(data: bytes) -> bool:
-    """Whether ``data`` starts as gzip or zlib data do; a few plain texts do as well."""
-    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0)
+def _unpacker(data: bytes) -> object | None:
+    """What unpacks ``data`` if it starts as bzip2, gzip or zlib data do; a few plain texts do as well."""
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    zlib_header = data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0
+    return zlib.decompressobj(47) if data[:2] == b"\x1f\x8b" or zlib_header else None
+
+
+def _members(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """Stretches of what compressed data unpack to, one member after the other, until the data end or are damaged."""
+    unpacker, data = None, b""
+    for part in parts:
+        data += part
+        while data or unpacker:
+            if not unpacker and not (unpacker := _unpacker(data)):
+                break
+            try:
+                fresh = unpacker.decompress(data, STRETCH)
+            except (zlib.error, OSError):
+                return
+            data = b"" if isinstance(unpacker, bz2.BZ2Decompressor) else unpacker.unconsumed_tail
+            if fresh:
+                yield fresh
+            if unpacker.eof:
+                data, unpacker = unpacker.unused_data, None
+            elif not fresh:
+                break
+
+
+def _layers(parts: Iterator[bytes], outer: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
+    """``parts`` unpacked until they are not compressed; data that contain themselves end."""
+    first = next(parts, b"")
+    digest = hashlib.sha256(first[:STRETCH]).digest()
+    parts = itertools.chain([first], parts)
+    if not _unpacker(first):
+        yield from parts
+    elif digest not in outer:
+        yield from _layers(_members(parts), outer | {digest})
 
 
 def _texts(data: bytes) -> Iterator[str]:
@@ -66,20 +104,39 @@ def _texts(data: bytes) -> Iterator[str]:
         yield data[1:].decode("utf-16-le", "replace")
 
 
-def _readable(data: bytes) -> Iterator[str]:
-    """``data`` as text, decompressed first if it is compressed."""
-    if _compressed(data):
-        unpacker, rest, tail = zlib.decompressobj(47), data, b""
-        try:
-            while not unpacker.eof and (fresh := unpacker.decompress(rest, STRETCH)):
-                # a compressed layer may hold another one
-                yield from _readable(fresh) if not tail and _compressed(fresh) else _texts(tail + fresh)
-                rest, tail = unpacker.unconsumed_tail, (tail + fresh)[-OVERLAP:]
-        except zlib.error:
-            pass
-        if tail:
+def _searchable(parts: Iterator[bytes]) -> Iterator[str]:
+    """Texts of a stream, one stretch at a time, cut at line ends where there are any."""
+    data = next(parts, None)
+    while data is not None:
+        if (after := next(parts, None)) is None:
+            yield from _texts(data)
             return
+        cut = data.rfind(b"\n", -OVERLAP) + 1
+        yield from _texts(data[:cut] if cut else data)
+        data = data[cut or -OVERLAP :] + after
+
+
+def _readable(data: bytes) -> Iterator[str]:
+    """``data`` as text, and what they unpack to if they are compressed."""
     yield from _texts(data)
+    if _unpacker(data):
+        yield from _searchable(_layers(iter([data])))
+        return
+    try:
+        data.decode()
+    except UnicodeDecodeError:
+        # compressed data without a header look like any other bytes
+        unpacker = zlib.decompressobj(-15)
+        yield from _searchable(_layers(_inflated(unpacker, data)))
+
+
+def _inflated(unpacker: object, data: bytes) -> Iterator[bytes]:
+    try:
+        while not unpacker.eof and (fresh := unpacker.decompress(data, STRETCH)):
+            yield fresh
+            data = unpacker.unconsumed_tail
+    except zlib.error:
+        return
 
 
 def _unbase64(text: str) -> bytes:
@@ -127,20 +184,38 @@ def encoded_parts(text: str) -> Iterator[tuple[int, int, str, str]]:
 
 
 def secrets_in(text: str | None) -> list[tuple[int, str, int, bool]]:
-    """Start, kind, end (code points) and whether it was decoded, of every secret, by start and order of kind."""
+    """Start, kind, end (code points) and whether it was decoded, of every secret, by start and order of kind.
+
+    Different secrets in one encoded part are listed one by one, each with the part's place.
+    """
     text = text or ""
-    found = {(start, kind, end): False for start, kind, end, _ in find(text)}
-    work, seen = list(encoded_parts(text)), set()
+    plainly = {(start, kind, end) for start, kind, end, _ in find(text)}
+    decoded: set[tuple[int, str, int, str]] = set()
+    # one stretch of each layer is held at a time, and a digest of those before
+    work, seen = [encoded_parts(text)], set()
     while work:
-        start, end, plain, source = work.pop()
-        if (start, end, plain) in seen or plain == source:
+        if (part := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        start, end, plain, source = part
+        content = start, end, hashlib.sha256(plain.encode("utf-8", "surrogatepass")).digest()
+        if content in seen or plain == source:
             continue
-        seen.add((start, end, plain))
-        for _, kind, _, match in find(plain):
-            if match not in source:
-                found.setdefault((start, kind, end), True)
-        work += [(start, end, deeper, shown) for _, _, deeper, shown in encoded_parts(plain)]
-    return sorted(((s, k, e, d) for (s, k, e), d in found.items()), key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
+        seen.add(content)
+        decoded.update((start, kind, end, match) for _, kind, _, match in find(plain) if match not in source and (start, kind, end) not in plainly)
+        work.append(_placed(start, end, plain))
+    found = [(*span, False) for span in plainly]
+    listed = sorted(decoded)
+    for one, after in itertools.zip_longest(listed, listed[1:]):
+        # a secret cut short, as at the end of a damaged part, is the same as the whole one
+        if not after or one[:3] != after[:3] or not after[3].startswith(one[3]):
+            found.append((*one[:3], True))
+    return sorted(found, key=lambda x: (x[0], KINDS.index(x[1]), x[2]))
+
+
+def _placed(start: int, end: int, plain: str) -> Iterator[tuple[int, int, str, str]]:
+    """Encoded parts of a decoded text, at the place of the part that it came from."""
+    return ((start, end, deeper, shown) for _, _, deeper, shown in encoded_parts(plain))
 
 
 def scan(docs: DataFrame, key: str = "doc_id") -> DataFrame:

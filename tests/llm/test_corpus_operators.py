@@ -6,10 +6,12 @@ The odd rows hold NULLs, empty and long texts, repeated rows and columns named l
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from urllib.parse import quote
@@ -282,6 +284,28 @@ def test_secrets_in_layers_that_are_not_all_text():
         assert secret_scan.secrets_in(f"a {part} z") == [(2, "assign", 2 + len(part), True)]
 
 
+def test_every_secret_of_a_part_is_found():
+    one, two = b"password=abcdefgh12\n", b"password=ijklmnop34\n"  # made up
+    raw = zlib.compressobj(wbits=-15)
+    bare = raw.compress(b"%s and %s" % (one, two)) + raw.flush()
+    packed = [b"%s and %s" % (one, two), gzip.compress(one) + gzip.compress(two), bz2.compress(one) + bz2.compress(two), bare, gzip.compress(bz2.compress(one) + bz2.compress(two))]
+    for data in packed:
+        part = base64.b64encode(data).decode()
+        assert secret_scan.secrets_in(f"a {part} z") == [(2, "assign", 2 + len(part), True)] * 2
+
+
+def test_large_parts_are_searched_in_little_memory():
+    unpacker, line = zlib.compressobj(9), b"nothing to see here\n" * 50_000
+    data = b"".join(unpacker.compress(line) for _ in range(100)) + unpacker.compress(b"token: abcdefgh1234") + unpacker.flush()  # made up
+    part = base64.b64encode(data).decode()
+    tracemalloc.start()
+    try:
+        assert secret_scan.secrets_in(part) == [(0, "assign", len(part), True)]
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_secrets_in_wrapped_base64():
     rng = random.Random(5)
     secret = "password=abcdefgh12"  # made up
