@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from irradiant.functions import solar, weather
-from irradiant.models import boosting
+from irradiant.models import boosting, kmeans
 from irradiant.models.kmeans import assign_and_refit, fit_site_kmeans
 from irradiant.operators import sites
 from irradiant.plans import regions, scoring, training
@@ -35,6 +35,19 @@ def test_kmeans_recovers_separated_groups(spark):
         assert math.isclose(part.coord1.mean(), cx, abs_tol=1e-6) and math.isclose(part.coord2.mean(), cy, abs_tol=1e-6)
 
 
+def test_kmeans_settles_when_sums_differ_in_their_last_digits(spark, monkeypatch):
+    """On a cluster the order of additions changes from round to round, so no fit may wait for centroids that stand still."""
+    fit, tolerances = kmeans.KMeans, []
+    monkeypatch.setattr(kmeans, "KMeans", lambda **settings: tolerances.append(settings["tol"]) or fit(**settings))
+    rng = np.random.default_rng(1)
+    xy = np.column_stack([rng.uniform(34, 38, 400), rng.uniform(126, 130, 400)])
+    loc = spark.createDataFrame([(f"S{i}", float(x), float(y)) for i, (x, y) in enumerate(xy)], "pv_id string, coord1 double, coord2 double")
+    cents = np.array(fit_site_kmeans(loc, k=10))[:, 1:]
+    assert min(tolerances) > 1e-12
+    nearest = np.linalg.norm(xy[:, None] - cents, axis=2).argmin(axis=1)
+    np.testing.assert_allclose([xy[nearest == c].mean(axis=0) for c in range(10)], cents, atol=1e-10)
+
+
 def test_saved_regions_assign_sites_as_fitted(spark, odd, tmp_path):
     fitted = regions.site_kmeans(spark, odd, k=4, model_path=str(tmp_path / "regions"))
     cents = regions.saved_regions(spark, str(tmp_path / "regions"))
