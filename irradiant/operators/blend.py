@@ -1,8 +1,8 @@
 """Blending the predictions of several models.
 
 Weights apply to floored predictions.  The grid searches score every
-candidate weight vector on the same validation rows: each Arrow batch of rows
-is scored against all candidates at once with one matrix product, and only
+candidate weight vector on the same validation rows: short blocks of rows are
+scored against all candidates with one matrix product each, and only
 per-candidate partial sums leave the task.
 """
 
@@ -25,6 +25,8 @@ FIXED_WEIGHTS = {"gbt_squared": 0.88, "gbt_compact": 0.10, "gbt_absolute": 0.02}
 
 # Candidate grids are parameters of the search, never data: refuse huge ones.
 MAX_CANDIDATES = 100_000
+# Errors of rows and candidates that are held at once.
+BLOCK_ERRORS = 1 << 18
 
 
 def wide_predictions(current: DataFrame, models: Sequence[str] = MODELS, split: str | None = None) -> DataFrame:
@@ -76,15 +78,19 @@ def cube_grid(n_models: int = 3, steps: int = 10) -> list[tuple[int, ...]]:
 
 
 def _scorer(weights: np.ndarray, pcols: list[str]):
+    block = max(1, BLOCK_ERRORS // len(weights))
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(weights.shape[0])
         n = 0
         for b in batches:
             if len(b) == 0:
                 continue
-            preds = b[pcols].to_numpy(dtype=float)
-            err = np.abs(b["label"].to_numpy(dtype=float)[:, None] - preds @ weights.T)
-            sums += err.sum(axis=0)
+            preds, labels = b[pcols].to_numpy(dtype=float), b["label"].to_numpy(dtype=float)
+            for at in range(0, len(b), block):
+                err = preds[at : at + block] @ weights.T
+                err -= labels[at : at + block, None]
+                sums += np.abs(err, out=err).sum(axis=0)
             n += len(b)
         if n:
             yield pd.DataFrame({"candidate": np.arange(weights.shape[0]), "abs_sum": sums, "n": n})

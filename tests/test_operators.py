@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -320,3 +321,17 @@ def test_fill_report_warns_of_lost_readings(spark, sf0001, caplog):
     assert report["n_lost"].sum() > 0
     assert f"{report['n_lost'].sum()} readings" in caplog.text
     assert (report["n_gaps"] == report["n_own"] + report["n_borrowed"] + report["n_left"]).all()
+
+
+def test_blend_search_holds_few_errors_at_once():
+    rng = np.random.default_rng(0)
+    weights = np.array(blend.cube_grid(), dtype=float)
+    weights /= weights.sum(axis=1, keepdims=True)
+    rows = pd.DataFrame(rng.uniform(0, 900, (10_000, 4)), columns=["label", "a", "b", "c"])
+    tracemalloc.start()
+    [found] = blend._scorer(weights, ["a", "b", "c"])(iter([rows]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    errors = [np.abs(rows["label"] - rows[["a", "b", "c"]] @ w).sum() for w in weights[::100]]
+    np.testing.assert_allclose(found["abs_sum"][::100], errors)
+    assert peak < 16 << 20
