@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from irradiant.operators import blend, prepare, quality, ranking, sites, split
 from irradiant.operators import predictions as pred_ops
-from irradiant.plans import fills
+from irradiant.plans import features, fills
 from irradiant.plans.predictions import latest_model_predictions
 from irradiant.sources import tables
 
@@ -335,3 +335,19 @@ def test_blend_search_holds_few_errors_at_once():
     errors = [np.abs(rows["label"] - rows[["a", "b", "c"]] @ w).sum() for w in weights[::100]]
     np.testing.assert_allclose(found["abs_sum"][::100], errors)
     assert peak < 16 << 20
+
+
+def test_only_columns_with_gaps_are_filled(spark, monkeypatch):
+    rows = [{"pv_id": "A", "time": dt.datetime(2024, 1, 1, i), "humidity": None if i == 1 else float(i), "uv_idx": 2.0} for i in range(3)]
+    filled = []
+    monkeypatch.setattr(features, "fill_by_site", lambda df, columns, hot: filled.extend(columns) or fills.fill_by_site(df, columns, hot=hot))
+    out = features.engineer_features(make_readings(spark, rows)).orderBy("time").collect()
+    assert "humidity" in filled and "uv_idx" not in filled
+    assert [r.humidity for r in out] == [0.0, 2.0, 2.0] and {r.uv_idx for r in out} == {2.0}
+
+
+def test_medians_of_extreme_values_and_empty_columns(spark):
+    values = [None, float("nan"), -0.0, 0.0, 1e-300, -5.5, float("inf"), 16.25, 16.5, 16.5]
+    df = spark.createDataFrame([(v, -1.0, None) for v in values], "a double, b double, c double").repartition(3)
+    got = {r.column_name: (r["median"], r.n_values) for r in prepare.exact_medians(df, ["a", "b", "c"]).collect()}
+    assert got == {"a": ((1e-300 + 16.25) / 2, 8), "b": (-1.0, 10), "c": (0.0, 0)}
