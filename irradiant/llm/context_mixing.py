@@ -7,9 +7,11 @@ log odds are added with weights that a gate, the place in the tree, selects.  A
 last stage refines the result by what was really seen at that place and
 confidence.  The bits of all decisions add up to the text's total.
 
-Counts come from every training text: each task fills tables of fixed size,
-and Spark adds them up.  Weights and the last stage are fitted online, one
-stretch of text after another, on a bounded sample.
+All of it is learned from every training text, in three passes.  In each, a
+task fills tables of fixed size, and Spark adds them up: uses of bytes shape the
+tree, outcomes of decisions by context give the predictors, and situations give
+the weights and the last stage.  A situation is a place in the tree with the
+rough log odds of every predictor there, had it not seen the decision itself.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +39,12 @@ END = 255
 LEVELS = 24
 # Size of the memory for bytes that recur in their contexts, and of the one for frequent words.
 MEMORY_BITS, WORD_BITS = 21, 20
-# Texts that weights and refinement are fitted on, a tenth of all at most; they are left out of the tables.
-TUNING_TEXTS, TUNING_CHARS = 500, 50_000
+# Where the log odds of a predictor are cut for situations, and the bits that number the ranges between.
+CUTS, CUT_BITS = (-5.0, -3.0, -1.2, 0.0, 1.2, 3.0, 5.0), 3
+# Steps of a fit, and the pull towards its start, which counts where little was seen.
+NEWTON_STEPS, PULL = 20, 5.0
+# Bytes whose decisions are held at once.
+PART_BYTES = 1 << 16
 # Stands for a text's end among word hashes.
 END_WORD = 1
 # Blocks whose words are counted together.
@@ -117,22 +122,25 @@ class ContextMixer:
     weights: np.ndarray
     refined: np.ndarray
 
-    def mixed(self, d: Decisions) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Log odds of every decision, and those of each predictor."""
-        inputs = [table[slot] for table, slot in zip(self.tables, d.slots, strict=True)]
+    def mixed(self, d: Decisions) -> np.ndarray:
+        """Log odds of every decision."""
         odds = self.weights[-1][d.node].copy()
-        for weight, values in zip(self.weights, inputs, strict=False):
-            odds += weight[d.node] * values
-        return odds, inputs
+        for weight, table, slot in zip(self.weights, self.tables, d.slots, strict=False):
+            odds += weight[d.node] * table[slot]
+        return odds
 
-    def level(self, d: Decisions, odds: np.ndarray) -> np.ndarray:
-        return d.node * np.uint32(LEVELS) + np.clip(odds * 1.5 + LEVELS / 2, 0, LEVELS - 1).astype(np.uint32)
+    def level(self, node: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        return node * np.uint32(LEVELS) + np.clip(odds * 1.5 + LEVELS / 2, 0, LEVELS - 1).astype(np.uint32)
 
     def costs(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Nats that each byte costs in its contexts."""
+        parts = [slice(at, at + PART_BYTES) for at in range(0, len(data), PART_BYTES)]
+        return np.concatenate([self._costs(data[part], rows[:, part]) for part in parts] or [np.zeros(0)])
+
+    def _costs(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
         d = decisions(data, rows, self.paths)
-        odds, _ = self.mixed(d)
-        odds += self.refined[self.level(d, odds)]
+        odds = self.mixed(d)
+        odds += self.refined[self.level(d.node, odds)]
         wrong = np.where(d.taken, -odds, odds)
         cost = np.maximum(wrong, 0) + np.log(1 + np.exp(-np.abs(wrong)))
         return np.bincount(d.byte, cost, len(data))
@@ -171,18 +179,23 @@ class Counter:
 
     def __init__(self, paths: tuple):
         self.paths, size = paths, 1 << MEMORY_BITS
-        self.counts = np.zeros((TABLES, 2 << TABLE_BITS), np.int32)
+        self.counts = self._nothing()
         self.keys, self.uses = np.zeros(size, np.uint64), np.zeros(size, np.int32)
         self.data, self.rows = np.zeros(size, np.uint8), np.zeros((TABLES, size), np.uint32)
 
+    def _nothing(self) -> np.ndarray:
+        return np.zeros((TABLES, 2 << TABLE_BITS), np.int32)
+
+    def _enter(self, d: Decisions, uses: np.ndarray) -> None:
+        for table, slot in zip(self.counts, d.slots, strict=True):
+            np.add.at(table, (slot * np.uint32(2) + d.taken).astype(np.int64), uses)
+
     def _count(self, places: np.ndarray) -> None:
         places = places[self.uses[places] > 0]
-        for at in range(0, len(places), BLOCK_BYTES):
-            part = places[at : at + BLOCK_BYTES]
+        for at in range(0, len(places), PART_BYTES):
+            part = places[at : at + PART_BYTES]
             d = decisions(self.data[part], self.rows[:, part], self.paths)
-            uses = self.uses[part][d.byte]
-            for table, slot in zip(self.counts, d.slots, strict=True):
-                np.add.at(table, (slot * np.uint32(2) + d.taken).astype(np.int64), uses)
+            self._enter(d, self.uses[part][d.byte])
         self.uses[places] = 0
 
     def add(self, texts: Texts) -> None:
@@ -208,25 +221,74 @@ class Counter:
         return self.counts
 
 
-def fit_mixer(paths: tuple, tables: np.ndarray, sample: list[Texts], rate: float = 0.02) -> ContextMixer:
-    """Fit weights and refinement online, block by block."""
-    weights = np.full((TABLES + 1, 256), 0.4, np.float32)
-    weights[-1] = 0
-    model = ContextMixer(paths, tables, weights, np.zeros(256 * LEVELS, np.float32))
+class SituationCounter(Counter):
+    """Counts the outcomes of decisions by situation; ``ranges`` has the range of log odds for each slot and outcome."""
+
+    def __init__(self, paths: tuple, ranges: np.ndarray):
+        super().__init__(paths)
+        self.ranges = ranges
+
+    def _nothing(self) -> np.ndarray:
+        return np.zeros(512 << CUT_BITS * TABLES, np.int32)
+
+    def _enter(self, d: Decisions, uses: np.ndarray) -> None:
+        situation = d.node.astype(np.int64)
+        for table, slot in zip(self.ranges, d.slots, strict=True):
+            situation = situation << CUT_BITS | table[slot * np.uint32(2) + d.taken]
+        np.add.at(self.counts, situation * 2 + d.taken, uses)
+
+
+def odds_ranges(tables: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The range that each log odds of a table lies in, and the mean of every range, from log odds and their uses."""
+    ranges, means = [], []
+    for odds, uses in tables:
+        ranges.append(np.digitize(odds, CUTS).astype(np.uint8))
+        total = np.bincount(ranges[-1], uses, 1 << CUT_BITS)
+        means.append(np.bincount(ranges[-1], uses * odds, 1 << CUT_BITS) / np.maximum(total, 1))
+    return np.stack(ranges), np.stack(means)
+
+
+def odds_without_own(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each table the log odds that a decision finds when its own outcome is not counted, and the uses of each."""
+    for table in counts.reshape(TABLES, -1, 2):
+        rest = np.maximum(table - 1, 0) + np.float32(0.3)
+        other = table + np.float32(0.3)
+        yield np.log(np.stack([other[:, 1] / rest[:, 0], rest[:, 1] / other[:, 0]], 1)).ravel(), table.ravel()
+
+
+def fit_mixer(paths: tuple, tables: np.ndarray, sample: list[Texts]) -> ContextMixer:
+    """Fit weights and refinement on texts that ``tables`` were not counted from."""
+    ranges, means = odds_ranges((np.repeat(odds, 2), np.ones(2 * len(odds))) for odds in tables)
+    counter = SituationCounter(paths, ranges)
     for texts in sample:
-        d = decisions(*contexts(texts)[:2], paths)
-        seen = np.bincount(d.node, minlength=256) + 50.0
-        for _ in range(8):
-            odds, inputs = model.mixed(d)
-            error = d.taken - 1 / (1 + np.exp(-odds))
-            for weight, values in zip(model.weights, [*inputs, np.ones(1, np.float32)], strict=True):
-                weight += (10 * rate * np.bincount(d.node, error * values, 256) / seen).astype(np.float32)
-        odds, _ = model.mixed(d)
-        level = model.level(d, odds)
-        odds += model.refined[level]
-        error = np.bincount(level, d.taken - 1 / (1 + np.exp(-odds)), len(model.refined))
-        spread = np.bincount(level, 1 / (2 + np.exp(odds) + np.exp(-odds)), len(model.refined))
-        model.refined += (0.3 * error / (spread + 5)).astype(np.float32)
+        counter.add(texts)
+    return fit_situations(paths, tables, means, counter.finish())
+
+
+def fit_situations(paths: tuple, tables: np.ndarray, means: np.ndarray, counts: np.ndarray) -> ContextMixer:
+    """Fit weights by Newton's method, a logistic regression for each node, and then the refinement."""
+    outcomes = counts.reshape(-1, 2)
+    found = np.flatnonzero(outcomes.any(axis=1))
+    taken, uses = outcomes[found, 1].astype(float), outcomes[found].sum(axis=1).astype(float)
+    node = found >> CUT_BITS * TABLES
+    inputs = [mean[found >> CUT_BITS * (TABLES - 1 - i) & (1 << CUT_BITS) - 1] for i, mean in enumerate(means)] + [np.ones(len(found))]
+    start = np.array([0.4] * TABLES + [0.0])
+    weights = np.tile(start, (256, 1))
+    for _ in range(NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-sum(weights[node, i] * x for i, x in enumerate(inputs))))
+        error, spread = taken - uses * chance, uses * chance * (1 - chance)
+        slope = np.stack([np.bincount(node, error * x, 256) for x in inputs], 1) - PULL * (weights - start)
+        bend = np.stack([np.stack([np.bincount(node, spread * x * y, 256) for y in inputs], 1) for x in inputs], 1)
+        step = np.linalg.solve(bend + PULL * np.eye(len(inputs)), slope[..., None])[..., 0]
+        weights += np.clip(step, -0.5, 0.5)
+    model = ContextMixer(paths, tables, weights.T.astype(np.float32), np.zeros(256 * LEVELS, np.float32))
+    odds = sum(weights[node, i] * x for i, x in enumerate(inputs))
+    level = model.level(node.astype(np.uint32), odds)
+    for _ in range(NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-odds - model.refined[level]))
+        error = np.bincount(level, taken - uses * chance, len(model.refined)) - PULL * model.refined
+        spread = np.bincount(level, uses * chance * (1 - chance), len(model.refined))
+        model.refined += np.clip(error / (spread + PULL), -0.5, 0.5).astype(np.float32)
     return model
 
 
@@ -259,31 +321,58 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max())))
 
 
+def _slices(counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Tables of counts as rows: the number of a slice, and places and values of what is not zero there."""
+    for part, values in enumerate(counts.reshape(-1, SLICE)):
+        places = np.flatnonzero(values)
+        if len(places):
+            yield part, places.astype(np.uint16).tobytes(), _narrow(values[places]).tobytes()
+
+
+def _byte_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(256, np.int64)
+    for batch in batches:
+        for _, texts in text_blocks(batch):
+            uses += np.bincount(texts.data, minlength=256)
+            # the space after each text stands for its end
+            uses[[0x20, END]] += [-len(texts), len(texts)]
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(uses)], ["byte", "uses"])
+
+
 def _gather(paths: tuple):
-    """A task that counts words, and decisions for all texts that are not for tuning."""
+    """A task that counts words and the outcomes of decisions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, found, ends = Counter(paths), [], 0
         for batch in batches:
-            for tuning in (False, True):
-                chosen = batch.filter(batch.column(1) if tuning else pc.invert(batch.column(1)))
-                for _, texts in text_blocks(chosen):
-                    found.append(word_hashes(texts)[0])
-                    ends += len(texts)
-                    if not tuning:
-                        counter.add(texts)
-                    if len(found) == WORD_BLOCKS:
-                        yield _word_batch(found, ends)
-                        found, ends = [], 0
+            for _, texts in text_blocks(batch):
+                found.append(word_hashes(texts)[0])
+                ends += len(texts)
+                counter.add(texts)
+                if len(found) == WORD_BLOCKS:
+                    yield _word_batch(found, ends)
+                    found, ends = [], 0
         if found:
             yield _word_batch(found, ends)
-        for part, counts in enumerate(counter.finish().reshape(-1, SLICE)):
-            places = np.flatnonzero(counts)
-            if len(places):
-                row = [part], [places.astype(np.uint16).tobytes()], [_narrow(counts[places]).tobytes()]
-                kinds = pa.int32(), pa.binary(), pa.binary()
-                none = pa.nulls(1, pa.int64())
-                yield pa.RecordBatch.from_arrays([none, none, *map(pa.array, row, kinds)], ["word", "uses", "part", "places", "counts"])
+        for part, places, counts in _slices(counter.finish()):
+            none = pa.nulls(1, pa.int64())
+            row = pa.array([part], pa.int32()), pa.array([places]), pa.array([counts])
+            yield pa.RecordBatch.from_arrays([none, none, *row], ["word", "uses", "part", "places", "counts"])
+
+    return run
+
+
+def _gather_situations(shared):
+    """A task that counts outcomes by situation; ``shared`` holds the paths and the ranges of log odds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = SituationCounter(*shared.value)
+        for batch in batches:
+            for _, texts in text_blocks(batch):
+                counter.add(texts)
+        for part, places, counts in _slices(counter.finish()):
+            row = pa.array([part], pa.int32()), pa.array([places]), pa.array([counts])
+            yield pa.RecordBatch.from_arrays(list(row), ["part", "places", "counts"])
 
     return run
 
@@ -298,25 +387,33 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
 
-def train_language_model(docs: DataFrame, key: str = "doc_id") -> LanguageModel:
+def _summed(parts: DataFrame, size: int) -> np.ndarray:
+    """The tables that all tasks counted, added up."""
+    counts = np.zeros((size // SLICE, SLICE), np.int64)
+    for row in parts.repartition("part").mapInArrow(_add_up, "part int, counts binary").toArrow().to_pylist():
+        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    return counts.ravel()
+
+
+def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the texts of all rows; NULL texts count as empty."""
-    draw = F.pmod(F.xxhash64(F.lit(3), key, "text"), F.lit(1 << 30)) / float(1 << 30)
-    size = docs.count()
-    tuning = (draw < min(0.1, TUNING_TEXTS / max(1, size))) & (F.length(F.coalesce("text", F.lit(""))) <= TUNING_CHARS)
-    texts = docs.select("text", tuning.alias("tuning"))
-    sample = texts.filter("tuning").limit(2 * TUNING_TEXTS).toArrow().sort_by("text")
-    blocks = [block for batch in sample.combine_chunks().to_batches() for _, block in text_blocks(batch)]
-    seen = np.bincount(np.concatenate([b.data for b in blocks] or [np.zeros(0, np.uint8)]), minlength=256)
+    texts = docs.select("text")
+    seen = np.zeros(256, np.int64)
+    for row in texts.mapInArrow(_byte_uses, "byte long, uses long").groupBy("byte").agg(F.sum("uses").alias("uses")).collect():
+        seen[row["byte"]] = row["uses"]
     paths = huffman_paths(seen)
 
     schema = "word long, uses long, part int, places binary, counts binary"
     gathered = stored(texts.mapInArrow(_gather(paths), schema), "language-counts")
     words = stored(gathered.filter("word is not null").groupBy("word").agg(F.sum("uses").alias("uses")), "words")
-    parts = gathered.filter("part is not null").select("part", "places", "counts").repartition("part")
-    counts = np.zeros((TABLES * (2 << TABLE_BITS)) // SLICE * SLICE, np.int64).reshape(-1, SLICE)
-    for row in parts.mapInArrow(_add_up, "part int, counts binary").toArrow().to_pylist():
-        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    mixer = fit_mixer(paths, log_odds_table(counts), blocks)
+    counts = _summed(gathered.filter("part is not null").select("part", "places", "counts"), TABLES * (2 << TABLE_BITS))
+    ranges, means = odds_ranges(odds_without_own(counts))
+    tables = log_odds_table(counts)
+    del counts
+    shared = docs.sparkSession.sparkContext.broadcast((paths, ranges))
+    situations = texts.mapInArrow(_gather_situations(shared), "part int, places binary, counts binary")
+    mixer = fit_situations(paths, tables, means, _summed(situations, 512 << CUT_BITS * TABLES))
+    shared.destroy()
 
     totals = words.agg(F.sum("uses"), F.count("*")).first()
     top = words.orderBy(F.desc("uses"), "word").limit(1 << WORD_BITS).toArrow().sort_by("uses")

@@ -419,6 +419,27 @@ def test_next_byte_probabilities_add_up_to_one():
     assert abs(np.exp(-costs).sum() - 1) < 1e-3
 
 
+def test_language_model_learns_from_every_text(spark):
+    import pyarrow as pa
+
+    rng = np.random.default_rng(11)
+    table = [" ".join(rng.choice(["sun", "rain", "wind", "cloud", "Frost"], 12)) for _ in range(700)] + ["quartz jazz " * 6000, "", None]
+    model = context_mixing.train_language_model(spark.createDataFrame([(t,) for t in table], "text string").repartition(5))
+    texts = context_mixing.Texts(pa.array(table))
+    data, *_ = context_mixing.contexts(texts)
+    paths = context_mixing.huffman_paths(np.bincount(data, minlength=256))
+    assert (model.mixer.paths[0] == paths[0]).all()
+    counter = context_mixing.Counter(paths)
+    counter.add(texts)
+    counts = counter.finish()
+    ranges, means = context_mixing.odds_ranges(context_mixing.odds_without_own(counts))
+    situations = context_mixing.SituationCounter(paths, ranges)
+    situations.add(texts)
+    assert situations.finish().sum() == paths[0][data].sum()
+    whole = context_mixing.fit_situations(paths, context_mixing.log_odds_table(counts), means, situations.counts)
+    assert np.allclose(model.mixer.weights, whole.weights) and np.allclose(model.mixer.refined, whole.refined)
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     table = [(i, [float(x) for x in rng.normal(size=8)], "c") for i in range(700)]
