@@ -191,7 +191,6 @@ class Counter:
             np.add.at(table, (slot * np.uint32(2) + d.taken).astype(np.int64), uses)
 
     def _count(self, places: np.ndarray) -> None:
-        places = places[self.uses[places] > 0]
         for at in range(0, len(places), PART_BYTES):
             part = places[at : at + PART_BYTES]
             d = decisions(self.data[part], self.rows[:, part], self.paths)
@@ -201,23 +200,22 @@ class Counter:
     def add(self, texts: Texts) -> None:
         data, rows, keys = contexts(texts)
         places = (keys >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
-        waiting = np.arange(len(keys))
+        held = self.keys[places] == keys
+        np.add.at(self.uses, places[held], np.int32(1))
+        waiting = np.flatnonzero(~held)
         while len(waiting):
             own, place = keys[waiting], places[waiting]
-            new = self.keys[place] != own
-            if new.any():
-                self._count(np.unique(place[new]))
-                enter = waiting[new]
-                self.keys[places[enter]] = keys[enter]
-                # of those that share a place, the last one has it now
-                enter = enter[self.keys[places[enter]] == keys[enter]]
-                self.data[places[enter]], self.rows[:, places[enter]] = data[enter], rows[:, enter]
+            self._count(np.unique(place[self.uses[place] > 0]))
+            # of those that share a place, the last one has it now
+            self.keys[place] = own
             held = self.keys[place] == own
-            np.add.at(self.uses, place[held], np.ones(held.sum(), np.int32))
+            enter = waiting[held]
+            self.data[places[enter]], self.rows[:, places[enter]] = data[enter], rows[:, enter]
+            np.add.at(self.uses, place[held], np.int32(1))
             waiting = waiting[~held]
 
     def finish(self) -> np.ndarray:
-        self._count(np.arange(len(self.uses)))
+        self._count(np.flatnonzero(self.uses))
         return self.counts
 
 
