@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from irradiant.functions import time as timefn
+from irradiant.models import boosting, forest
 from irradiant.operators import quality
 from irradiant.plans import predictions, readings, regions, training
 from irradiant.sources import tables
@@ -89,3 +90,17 @@ def test_forest_halves_the_error_of_the_median(spark, sf0001):
     median = tables.readings(spark, sf0001).agg(F.median("nins")).first()[0]
     forest, plain = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction"))), F.avg(F.abs(F.col("label") - median))).first()
     assert forest <= plain / 2
+
+
+def test_forest_does_not_depend_on_how_rows_are_spread(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id as row_id", "id % 37 as a", "cast(id % 11 as double) as b", "cast(id % 5 as int) as cluster")
+    rows = rows.selectExpr("*", "cast(a * 3 + b + if(cluster in (1, 4), 100, 0) as double) as label")
+    models = [forest.train_forest_model(rows.repartition(n), ["a", "b", "cluster"], ["cluster"]) for n in (1, 7)]
+    models[0].save(spark, str(tmp_path / "forest"))
+    scores = [
+        [r[0] for r in model.predict(rows).orderBy("row_id").select("prediction").collect()]
+        for model in (*models, boosting.load(spark, str(tmp_path / "forest")))
+    ]
+    assert scores[0] == scores[1] == scores[2]
+    labels = [r[0] for r in rows.orderBy("row_id").select("label").collect()]
+    assert sum(abs(a - b) for a, b in zip(scores[0], labels)) / len(labels) < 12
