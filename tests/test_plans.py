@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from irradiant.plans import fills, predictions, readings, regions
+from irradiant.plans import features, fills, predictions, readings, regions
 
 JOBS = [
     regions.cluster_hourly_means, regions.cluster_means_wide, regions.attach_cluster_means,
@@ -30,3 +30,15 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = readings.solar_position(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(x.split(":")[0] for x in schema.split(",")) == {"row_id", "time"}
+
+
+def _sorted_columns(plan) -> set[str]:
+    """Names of all columns that pass through a window of a logical plan."""
+    below = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = {plan.output().apply(i).name() for i in range(plan.output().size())} if plan.nodeName() == "Window" else set()
+    return own.union(*map(_sorted_columns, below))
+
+
+def test_region_fill_does_not_sort_the_region_means(spark, sf001):
+    columns = _sorted_columns(features.cluster_features_transfer(spark, sf001)._jdf.queryExecution().optimizedPlan())
+    assert "humidity" in columns and not {"cluster_0_uv_idx", "cluster_9_nins"} & columns
